@@ -123,3 +123,131 @@ TRAINING_VIEW = f"""WITH {FLIGHT_STATE}
 SELECT dep_delayed, dep_icao, arr_icao, duration, flight_rules, wind_speed FROM active"""
 
 SCAN_FLIGHT_STATE = LANDED_VIEW
+
+
+# -- weather and record views -------------------------------------------------
+
+EXTRACT_WEATHER = f"""WITH {STATION_WEATHER}
+SELECT poll_id, station, flight_rules, wind_speed FROM weather"""
+
+DEPARTURE_STATIONS = """SELECT DISTINCT poll_id, dep_icao FROM schedule_obs WHERE dep_icao IS NOT NULL"""
+
+STATION_REQUESTS = """SELECT DISTINCT poll_id, dep_icao, 'https://avwx.rest/api/metar/' || dep_icao AS url
+FROM schedule_obs WHERE dep_icao IS NOT NULL"""
+
+ATTACH_WEATHER = f"""WITH {SCHEDULE_RECORDS}, {STATION_WEATHER}
+SELECT r.poll_id, r.pos, r.flight_icao, r.flight_number, r.status, r.dep_icao,
+  CASE WHEN r.status = 'active' THEN w.flight_rules END AS flight_rules,
+  CASE WHEN r.status = 'active' THEN w.wind_speed END AS wind_speed
+FROM records r LEFT JOIN weather w ON r.status = 'active' AND w.poll_id = r.poll_id AND w.station = r.dep_icao"""
+
+INSERT_ONLY_WEATHER = f"""WITH {SCHEDULE_RECORDS}, {STATION_WEATHER},
+firsts AS (
+  SELECT flight_icao, flight_number, poll_id, pos, dep_icao,
+    row_number() OVER (PARTITION BY flight_icao, flight_number ORDER BY poll_id, pos) AS rn
+  FROM records WHERE status = 'active')
+SELECT f.flight_icao, f.flight_number, f.poll_id AS first_poll_id, f.pos AS first_pos,
+  w.flight_rules, w.wind_speed
+FROM firsts f LEFT JOIN weather w ON w.poll_id = f.poll_id AND w.station = f.dep_icao
+WHERE f.rn = 1"""
+
+SPLIT_ACTIVE = """SELECT DISTINCT poll_id, pos, status, coalesce(status = 'active', false) AS is_active
+FROM schedule_obs"""
+
+FILTER_CARRIER = """SELECT DISTINCT poll_id, pos, airline_icao, airline_iata, flight_icao
+FROM schedule_obs WHERE airline_icao = 'AFR'"""
+
+KNOWN_DEPARTURES = """SELECT DISTINCT poll_id, pos, dep_icao FROM schedule_obs WHERE dep_icao IS NOT NULL"""
+
+_TYPED = ", ".join(f"'{f}'" for f in [
+    "airline_icao", "airline_iata", "flight_icao", "flight_iata", "flight_number", "status",
+    "dep_icao", "dep_iata", "arr_icao", "arr_iata", "dep_time_utc", "arr_time_utc",
+    "duration", "dep_delayed", "arr_delayed"])
+
+PARSE_SCHEDULE_RECORDS = f"""WITH {SCHEDULE_RECORDS}
+SELECT poll_id, pos,
+  CASE WHEN json_type(raw, '$.dep_delayed') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(raw, '$.dep_delayed') AS BIGINT) END AS dep_delayed,
+  list_contains(ks, 'dep_delayed') AS has_dep_delayed,
+  CASE WHEN json_type(raw, '$.arr_delayed') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(raw, '$.arr_delayed') AS BIGINT) END AS arr_delayed,
+  list_contains(ks, 'arr_delayed') AS has_arr_delayed,
+  CAST(len(list_filter(ks, lambda k: NOT list_contains([{_TYPED}], k))) AS BIGINT) AS extra_keys
+FROM records"""
+
+DEDUPE_LANDING = """SELECT poll_id, pos, any_value(fetched_at) AS fetched_at, any_value(landed_at) AS landed_at,
+  count(*) AS copies, any_value(landed_at) > any_value(fetched_at) + INTERVAL 1 HOUR AS late
+FROM schedule_obs GROUP BY poll_id, pos"""
+
+MATCH_STATE = f"""WITH {SCHEDULE_RECORDS}
+SELECT poll_id, pos, lag(poll_id) OVER w IS NOT NULL AS existed,
+  lag(poll_id) OVER w AS prior_poll_id, lag(pos) OVER w AS prior_pos
+FROM records
+WINDOW w AS (PARTITION BY flight_icao, flight_number, status ORDER BY poll_id, pos)"""
+
+_PRIOR = ",\n    ".join(
+    f"last_value(CASE WHEN list_contains(ks, '{f}') THEN {{'v': {f}}} END IGNORE NULLS) OVER wp AS p_{f}"
+    for f in _FIELDS
+)
+_CHANGED = "\n    OR ".join(
+    f"(list_contains(ks, '{f}') AND (p_{f} IS NULL OR p_{f}.v IS DISTINCT FROM {f}))" for f in _FIELDS
+)
+
+UPSERT_POLL_METRICS = f"""WITH {SCHEDULE_RECORDS},
+prior AS (
+  SELECT *, row_number() OVER (PARTITION BY flight_icao, flight_number, status ORDER BY poll_id, pos) AS rn,
+    {_PRIOR}
+  FROM records
+  WINDOW wp AS (PARTITION BY flight_icao, flight_number, status ORDER BY poll_id, pos
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+flags AS (
+  SELECT poll_id, rn = 1 AS inserted, rn > 1 AS matched,
+    rn > 1 AND ({_CHANGED}) AS modified
+  FROM prior
+)
+SELECT poll_id, CAST(count(*) FILTER (WHERE inserted) AS BIGINT) AS upserted,
+  CAST(count(*) FILTER (WHERE matched) AS BIGINT) AS matched,
+  CAST(count(*) FILTER (WHERE modified) AS BIGINT) AS modified
+FROM flags GROUP BY poll_id"""
+
+_STATE_COLS = ("flight_icao, flight_number, status, airline_icao, airline_iata, flight_iata, dep_icao, "
+               "dep_iata, arr_icao, arr_iata, dep_time_utc, arr_time_utc, duration, dep_delayed, "
+               "arr_delayed, flight_rules, wind_speed")
+
+INGEST_FLIGHT_STATE = f"""WITH {FLIGHT_STATE}
+SELECT {_STATE_COLS} FROM flight_state"""
+
+MERGE_POLLS_INTO_STATE = INGEST_FLIGHT_STATE
+
+
+def _state_before(name: str, cutoff: str) -> str:
+    lw = ",\n    ".join(
+        f"last_value(CASE WHEN list_contains(ks, '{f}') THEN {{'v': {f}}} END IGNORE NULLS) OVER w AS {f}_w"
+        for f in _FIELDS
+    )
+    un = ", ".join(f"{f}_w.v AS {f}" for f in _FIELDS)
+    return f"""{name}_s AS (
+  SELECT flight_icao, flight_number, status, {lw},
+    row_number() OVER (PARTITION BY flight_icao, flight_number, status ORDER BY poll_id DESC, pos DESC) AS rn
+  FROM records, cutoffs WHERE poll_id < {cutoff}
+  WINDOW w AS (PARTITION BY flight_icao, flight_number, status ORDER BY poll_id, pos
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+{name} AS (SELECT flight_icao, flight_number, status, {un} FROM {name}_s WHERE rn = 1)"""
+
+
+_DIFFERS = " OR ".join(f"b.{f} IS DISTINCT FROM a.{f}" for f in _FIELDS)
+
+STATE_SNAPSHOT_DIFF = f"""WITH {SCHEDULE_RECORDS},
+cutoffs AS (SELECT min(poll_id) + (max(poll_id) - min(poll_id)) // 2 AS ca,
+                   min(poll_id) + 3 * (max(poll_id) - min(poll_id)) // 4 AS cb FROM schedule_obs),
+{_state_before('state_a', 'ca')},
+{_state_before('state_b', 'cb')}
+SELECT b.flight_icao, b.flight_number, b.status,
+  CASE WHEN a_found IS NULL THEN 'inserted' ELSE 'updated' END AS change
+FROM (SELECT *, true AS b_found FROM state_b) b
+LEFT JOIN (SELECT *, true AS a_found FROM state_a) a
+  ON b.flight_icao IS NOT DISTINCT FROM a.flight_icao AND b.flight_number IS NOT DISTINCT FROM a.flight_number
+     AND b.status IS NOT DISTINCT FROM a.status
+WHERE a_found IS NULL OR {_DIFFERS}"""
