@@ -53,3 +53,15 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: list[str
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a folder written by other means (a saved model) as a complete version."""
+    fs, p = _fs(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+    fs.create(marker, True).close()
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    v = current_version(spark, root)
+    return 0 if v is None else v + 1

@@ -251,3 +251,221 @@ LEFT JOIN (SELECT *, true AS a_found FROM state_a) a
   ON b.flight_icao IS NOT DISTINCT FROM a.flight_icao AND b.flight_number IS NOT DISTINCT FROM a.flight_number
      AND b.status IS NOT DISTINCT FROM a.status
 WHERE a_found IS NULL OR {_DIFFERS}"""
+
+
+# -- feeds and exports -----------------------------------------------------------
+
+_RECORD_TYPES = [
+    ("airline_icao", "s"), ("flight_icao", "s"), ("flight_number", "s"), ("status", "s"),
+    ("dep_icao", "s"), ("arr_icao", "s"), ("duration", "i"), ("dep_delayed", "i"), ("arr_delayed", "i"),
+]
+
+
+def _typed(doc: str, name: str, kind: str) -> str:
+    if kind == "s":
+        return (f"CASE WHEN json_type({doc}, '$.{name}') = 'VARCHAR' "
+                f"THEN json_extract_string({doc}, '$.{name}') END AS {name}")
+    return (f"CASE WHEN json_type({doc}, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract({doc}, '$.{name}') AS BIGINT) END AS {name}")
+
+
+# Elements of usable schedule responses, with their zero-based place.
+RESPONSE_ELEMENTS = """
+responses AS (SELECT DISTINCT ON (poll_id) * FROM schedule_responses),
+usable AS (
+  SELECT poll_id, body FROM responses
+  WHERE json_valid(body) AND json_type(body, '$.response') = 'ARRAY'
+),
+positions AS (
+  SELECT poll_id, body, unnest(range(CAST(json_array_length(body, '$.response') AS BIGINT))) AS pos FROM usable
+),
+elements AS (
+  SELECT poll_id, pos, json_extract(body, '$.response[' || pos || ']') AS el FROM positions
+)"""
+
+UNWRAP_SCHEDULE_RESPONSES = f"""WITH {RESPONSE_ELEMENTS}
+SELECT poll_id, pos, {", ".join(_typed("el", n, k) for n, k in _RECORD_TYPES)}, CAST(el AS VARCHAR) AS raw
+FROM elements"""
+
+SCHEDULES_EXPORT = f"""WITH {RESPONSE_ELEMENTS}
+SELECT poll_id, pos, CAST(el AS VARCHAR) AS record FROM elements"""
+
+QUARANTINE_BAD_RESPONSES = """WITH responses AS (SELECT DISTINCT ON (poll_id) * FROM schedule_responses)
+SELECT response_id, poll_id, http_status,
+  CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json' ELSE 'no_records' END AS reason
+FROM responses
+WHERE body IS NULL OR NOT json_valid(body) OR json_type(body, '$.response') IS DISTINCT FROM 'ARRAY'"""
+
+POSITIONS_EXPORT = """SELECT DISTINCT poll_id, pos, airline_iata, lat, lng FROM position_obs WHERE airline_iata = 'AF'"""
+
+_AIRLINE_COLS = ("id, fleet_average_age, airline_id, callsign, hub_code, iata_code, icao_code, country_iso2, "
+                 "date_founded, iata_prefix_accounting, airline_name, country_name, fleet_size, status, type")
+
+AIRLINE_PROFILE_EXPORT = f"""SELECT pos, {_AIRLINE_COLS} FROM airline_catalog
+WHERE airline_name = 'Air France' ORDER BY pos LIMIT 1"""
+
+LIVE_FLIGHTS_FOR_AIRLINE = """SELECT DISTINCT poll_id, pos, flight_status, airline.name AS airline_name,
+  flight.icao AS flight_icao
+FROM live_flights WHERE airline.name = 'American Airlines'"""
+
+AIRLINE_RECORD_AT = """SELECT pos, id, airline_name, icao_code FROM airline_catalog WHERE pos = 17"""
+
+AIRLINE_CATALOG_BY_CODE = """SELECT pos, airline_name, icao_code, iata_code FROM airline_catalog WHERE icao_code = 'AFR'"""
+
+# -- maps ------------------------------------------------------------------------
+
+_MERC = """
+points AS (SELECT DISTINCT poll_id, pos, lat, lng FROM position_obs),
+projected AS (
+  SELECT poll_id, pos,
+    CASE WHEN lat IS NOT NULL AND lng IS NOT NULL AND abs(lat) <= 85.0511287798066
+         THEN 6378137.0 * radians(lng) END AS x,
+    CASE WHEN lat IS NOT NULL AND lng IS NOT NULL AND abs(lat) <= 85.0511287798066
+         THEN 6378137.0 * ln(tan(pi() / 4 + radians(lat) / 2)) END AS y
+  FROM points
+),
+usable AS (SELECT * FROM projected WHERE x IS NOT NULL)"""
+
+TO_POINTS = """SELECT DISTINCT poll_id, pos, hex,
+  CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN lng END AS x,
+  CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN lat END AS y
+FROM position_obs"""
+
+TO_WEB_MERCATOR = f"""WITH {_MERC}
+SELECT poll_id, pos, x, y FROM projected"""
+
+_HALF = "20037508.342789244"
+_WORLD = "40075016.68557849"
+
+
+def _tile(expr: str) -> str:
+    return f"CAST(least(floor(({expr}) / {_WORLD} * 8), 7) AS BIGINT)"
+
+
+MAP_EXTENT = f"""WITH {_MERC},
+box AS (SELECT min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y, count(*) AS points FROM usable)
+SELECT min_x, max_x, min_y, max_y, points,
+  {_tile(f'min_x + {_HALF}')} AS tile_x0, {_tile(f'max_x + {_HALF}')} AS tile_x1,
+  {_tile(f'{_HALF} - max_y')} AS tile_y0, {_tile(f'{_HALF} - min_y')} AS tile_y1
+FROM box"""
+
+POSITION_DENSITY = f"""WITH {_MERC},
+box AS (SELECT min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y FROM usable),
+cells AS (
+  SELECT
+    CAST(least(CASE WHEN max_x - min_x > 0 THEN floor((x - min_x) / (max_x - min_x) * 3600) ELSE 0 END, 3599) AS BIGINT) AS px,
+    CAST(least(CASE WHEN max_y - min_y > 0 THEN floor((max_y - y) / (max_y - min_y) * 3600) ELSE 0 END, 3599) AS BIGINT) AS py
+  FROM usable, box
+)
+SELECT px, py, count(*) AS n, 1 - pow(0.5, count(*)) AS opacity FROM cells GROUP BY px, py"""
+
+FLIGHTS_MAP_GRID = f"""WITH {_MERC},
+cells AS (
+  SELECT CAST(least(floor((x + {_HALF}) / {_WORLD} * 2048), 2047) AS BIGINT) AS px,
+         CAST(least(floor(({_HALF} - y) / {_WORLD} * 2048), 2047) AS BIGINT) AS py
+  FROM usable
+)
+SELECT px, py, count(*) AS n, 1 - pow(0.5, count(*)) AS opacity FROM cells GROUP BY px, py"""
+
+# -- prediction requests -------------------------------------------------------------
+
+_REQ_STR = ["dep_icao", "arr_icao", "flight_rules"]
+_REQ_INT = ["duration", "wind_speed"]
+_REQ_ALL = ["dep_icao", "arr_icao", "duration", "flight_rules", "wind_speed"]
+_REQ_MISSING = " OR ".join(f"coalesce(json_type(body, '$.{f}'), 'NULL') = 'NULL'" for f in _REQ_ALL)
+_REQ_TYPE = " OR ".join(
+    [f"json_type(body, '$.{f}') <> 'VARCHAR'" for f in _REQ_STR]
+    + [f"json_type(body, '$.{f}') NOT IN ('BIGINT', 'UBIGINT')" for f in _REQ_INT]
+)
+
+
+def _req_field(f: str) -> str:
+    if f in _REQ_STR:
+        return f"CASE WHEN reason IS NULL THEN json_extract_string(body, '$.{f}') END AS {f}"
+    return f"CASE WHEN reason IS NULL THEN CAST(json_extract(body, '$.{f}') AS BIGINT) END AS {f}"
+
+
+CHECKED_REQUESTS = f"""
+requests AS (SELECT DISTINCT ON (request_id) request_id, body FROM prediction_requests),
+reasons AS (
+  SELECT request_id, body,
+    CASE WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'not_json'
+         WHEN {_REQ_MISSING} THEN 'missing'
+         WHEN {_REQ_TYPE} THEN 'type' END AS reason
+  FROM requests
+),
+checked AS (
+  SELECT request_id, {", ".join(_req_field(f) for f in _REQ_ALL)}, reason IS NULL AS valid, reason
+  FROM reasons
+)"""
+
+VALIDATE_PREDICTION_REQUESTS = f"""WITH {CHECKED_REQUESTS}
+SELECT * FROM checked"""
+
+# -- training rows and encoders --------------------------------------------------------
+
+WITH_LABEL = f"""WITH {FLIGHT_STATE}
+SELECT CAST(coalesce(dep_delayed, 0) AS BIGINT) AS label, dep_icao, arr_icao, duration, flight_rules, wind_speed
+FROM active"""
+
+_COMPLETE = f"""{FLIGHT_STATE},
+complete AS (
+  SELECT flight_icao, flight_number, CAST(coalesce(dep_delayed, 0) AS BIGINT) AS label,
+    dep_icao, arr_icao, duration, flight_rules, wind_speed
+  FROM active
+  WHERE dep_icao IS NOT NULL AND arr_icao IS NOT NULL AND duration IS NOT NULL
+    AND flight_rules IS NOT NULL AND wind_speed IS NOT NULL
+)"""
+
+COMPLETE_CASES = f"""WITH {_COMPLETE}
+SELECT label, dep_icao, arr_icao, duration, flight_rules, wind_speed FROM complete"""
+
+_RULES_INDEX = ("CASE flight_rules WHEN 'VFR' THEN 0.0 WHEN 'MVFR' THEN 1.0 WHEN 'IFR' THEN 2.0 "
+                "WHEN 'LIFR' THEN 3.0 END")
+
+INDEX_FLIGHT_RULES = f"""WITH {_COMPLETE}
+SELECT flight_rules, {_RULES_INDEX} AS flight_rules_index FROM complete"""
+
+_INDEXES = f"""{_COMPLETE},
+codes AS (
+  SELECT 'dep_icao' AS "column", dep_icao AS code, count(*) AS rows FROM complete GROUP BY dep_icao
+  UNION ALL
+  SELECT 'arr_icao', arr_icao, count(*) FROM complete GROUP BY arr_icao
+),
+indexed AS (
+  SELECT "column", code, rows,
+    row_number() OVER (PARTITION BY "column" ORDER BY rows DESC, code ASC) - 1 AS idx,
+    count(*) OVER (PARTITION BY "column") AS k
+  FROM codes
+)"""
+
+INDEX_AIRPORTS = f"""WITH {_INDEXES}
+SELECT "column", code, rows, idx FROM indexed"""
+
+ENCODE_AIRPORTS = f"""WITH {_INDEXES}
+SELECT "column", code, k - 1 AS width, CASE WHEN idx < k - 1 THEN idx END AS hot FROM indexed"""
+
+ASSEMBLE_FEATURES = f"""WITH {_INDEXES},
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY flight_icao ASC NULLS FIRST, flight_number ASC NULLS FIRST) - 1 AS row_id
+  FROM complete
+),
+widths AS (
+  SELECT max(CASE WHEN "column" = 'dep_icao' THEN k END) - 1 AS wd,
+         max(CASE WHEN "column" = 'arr_icao' THEN k END) - 1 AS wa FROM indexed
+),
+entries AS (
+  SELECT row_id, 0 AS feature, CAST(duration AS DOUBLE) AS value FROM numbered
+  UNION ALL
+  SELECT n.row_id, 1 + d.idx, 1.0 FROM numbered n JOIN indexed d
+    ON d."column" = 'dep_icao' AND d.code = n.dep_icao, widths WHERE d.idx < widths.wd
+  UNION ALL
+  SELECT n.row_id, 1 + widths.wd + a.idx, 1.0 FROM numbered n JOIN indexed a
+    ON a."column" = 'arr_icao' AND a.code = n.arr_icao, widths WHERE a.idx < widths.wa
+  UNION ALL
+  SELECT n.row_id, 1 + widths.wd + widths.wa, {_RULES_INDEX.replace('flight_rules', 'n.flight_rules')}
+    FROM numbered n, widths
+  UNION ALL
+  SELECT n.row_id, 2 + widths.wd + widths.wa, CAST(n.wind_speed AS DOUBLE) FROM numbered n, widths
+)
+SELECT CAST(row_id AS BIGINT) AS row_id, CAST(feature AS BIGINT) AS feature, value FROM entries WHERE value <> 0"""
