@@ -1,53 +1,77 @@
-"""Versioned tables in a shared folder: each version is written to its own
-directory and becomes current only once complete, so readers never see a
-table that is being overwritten and a stopped job can restart from the last
-complete version."""
+"""Versioned tables in a shared folder.
+
+Each version is written to its own new directory (``v=<number>.<token>``)
+and becomes current only once complete (``_SUCCESS``), so readers never see a
+table being overwritten, a stopped job restarts from the last complete
+version, and a retried write goes to a fresh directory instead of replacing
+files of an earlier attempt.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
 
 
+def _jpath(spark: SparkSession, *parts):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(*parts)
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _jpath(spark, path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write finished (``_SUCCESS``)."""
+def _number(name: str) -> int | None:
+    if not name.startswith(_PREFIX):
+        return None
+    head = name[len(_PREFIX):].split(".", 1)[0]
+    return int(head) if head.isdigit() else None
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, path) of every complete version under ``root``, ascending."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+        n = _number(st.getPath().getName())
+        if st.isDirectory() and n is not None and fs.exists(_jpath(spark, st.getPath(), "_SUCCESS")):
+            out.append((n, st.getPath().toString()))
     return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:010d}"
+def current(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    v = complete_versions(spark, root)
+    return v[-1] if v else None
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    v = complete_versions(spark, root)
-    return v[-1] if v else None
+    c = current(spark, root)
+    return None if c is None else c[0]
+
 
+def current_path(spark: SparkSession, root: str) -> str | None:
+    c = current(spark, root)
+    return None if c is None else c[1]
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+
+def new_version_path(root: str, number: int) -> str:
+    """A fresh directory for version ``number``; never an existing one."""
+    return f"{root.rstrip('/')}/{_PREFIX}{number:012d}.{uuid.uuid4().hex[:12]}"
+
+
+def next_version(spark: SparkSession, root: str) -> int:
     v = current_version(spark, root)
-    return None if v is None else spark.read.parquet(version_path(root, v))
+    return 0 if v is None else v + 1
 
 
-def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as ``version`` under ``root``; fails if that version
-    exists, so a version is never overwritten while it may be read."""
-    path = version_path(root, version)
+def write_version(df: DataFrame, root: str, number: int, partition_by: list[str] | None = None) -> str:
+    path = new_version_path(root, number)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -56,12 +80,6 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: list[str
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
-    """Mark a folder written by other means (a saved model) as a complete version."""
+    """Mark a folder written by other means (a saved model) as complete."""
     fs, p = _fs(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
-    fs.create(marker, True).close()
-
-
-def next_version(spark: SparkSession, root: str) -> int:
-    v = current_version(spark, root)
-    return 0 if v is None else v + 1
+    fs.create(_jpath(spark, p, "_SUCCESS"), True).close()

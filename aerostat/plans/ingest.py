@@ -105,13 +105,13 @@ def ingest_polls(spark: SparkSession, records: DataFrame, metar: DataFrame, stat
     with the same records is harmless, since merging is idempotent.
     """
     batch = state.build_state(records, metar)
-    current = store.current_version(spark, state_root)
+    current = store.current(spark, state_root)
     if current is None:
         merged, nxt = batch, 0
     else:
         # Read with the declared schema: partition values are not re-inferred.
-        old = spark.read.schema(batch.schema).parquet(store.version_path(state_root, current))
-        merged, nxt = state.combine_states(old.unionByName(batch.select(*old.columns))), current + 1
+        old = spark.read.schema(batch.schema).parquet(current[1])
+        merged, nxt = state.combine_states(old.unionByName(batch.select(*old.columns))), current[0] + 1
     path = store.write_version(merged, state_root, nxt, partition_by=["status"])
     return spark.read.schema(batch.schema).parquet(path)
 

@@ -469,3 +469,18 @@ entries AS (
   SELECT n.row_id, 2 + widths.wd + widths.wa, CAST(n.wind_speed AS DOUBLE) FROM numbered n, widths
 )
 SELECT CAST(row_id AS BIGINT) AS row_id, CAST(feature AS BIGINT) AS feature, value FROM entries WHERE value <> 0"""
+
+
+# -- saved files and streams ---------------------------------------------------------
+
+READ_JSON_RECORDS = f"""WITH {RESPONSE_ELEMENTS}
+SELECT poll_id, pos, {_typed("el", "flight_icao", "s")}, {_typed("el", "status", "s")} FROM elements"""
+
+APPEND_FLIGHT_LOG = """SELECT poll_id, pos, flight_status, airline.name AS airline_name FROM live_flights"""
+
+AIRLINE_TABLE_EXPORT = """SELECT id, airline_name, icao_code, fleet_size FROM airline_catalog"""
+
+INGEST_SCHEDULE_STREAM = f"""WITH {RESPONSE_ELEMENTS}
+SELECT poll_id, pos, {_typed("el", "flight_icao", "s")}, {_typed("el", "flight_number", "s")},
+  {_typed("el", "status", "s")}, {_typed("el", "dep_icao", "s")}, {_typed("el", "dep_delayed", "i")}
+FROM elements"""

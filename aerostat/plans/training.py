@@ -34,17 +34,17 @@ def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_model(spark: SparkSession, model: PipelineModel, models_root: str) -> str:
     """Save the model to a new version folder and mark it complete; scoring
     reads the newest complete version, so a model being written is never read."""
-    path = store.version_path(models_root, store.next_version(spark, models_root))
+    path = store.new_version_path(models_root, store.next_version(spark, models_root))
     m.save_model(model, path)
     store.mark_complete(spark, path)
     return path
 
 
 def current_model(spark: SparkSession, models_root: str) -> PipelineModel:
-    v = store.current_version(spark, models_root)
-    if v is None:
+    path = store.current_path(spark, models_root)
+    if path is None:
         raise FileNotFoundError(f"no published model under {models_root}")
-    return m.load_model(store.version_path(models_root, v))
+    return m.load_model(path)
 
 
 def fit_and_publish(spark: SparkSession, rows: DataFrame, models_root: str, seed: int = m.DEFAULT_SEED) -> str:

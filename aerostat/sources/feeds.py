@@ -100,7 +100,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole JSON files as rows (``file``, ``text``, plus any partition
     columns of the folder layout). One file is one provider response, so each
     file is parsed by one task and many files spread over the cluster."""
-    df = spark.read.option("wholetext", True).text(path)
+    df = spark.read.text(path, wholetext=True)
     return df.select("*", F.col("_metadata.file_path").alias("file")).withColumnRenamed("value", "text")
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# CSV options that quote like pandas' to_csv: double-quote escaping, empty
-# strings written as "", no trimming.
+# CSV options: header, double-quote escaping as in RFC 4180, no trimming.
+# Empty strings are written as "" and nulls as nothing, so both survive a
+# read-back.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -59,3 +59,19 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
                mode: str = "append") -> None:
     """Load rows into a database table over a connection the caller gives."""
     df.write.jdbc(url=url, table=table, mode=mode, properties=properties or {})
+
+
+# Stand-in for a quoted empty field while reading CSV: Spark otherwise reads
+# both "" and an empty field as null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Read CSV written by :func:`write_csv`: quoted empty fields come back as
+    empty strings, empty fields as null."""
+    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name)
+        for f in df.schema.fields
+    ])
