@@ -56,7 +56,8 @@ def extent(projected: DataFrame) -> DataFrame:
 def _tile(metres_from_edge, zoom: int):
     n = 2 ** zoom
     t = F.floor(metres_from_edge / F.lit(WORLD_WIDTH) * F.lit(float(n)))
-    return F.least(t, F.lit(n - 1)).cast("bigint")
+    # least() skips nulls, so keep an empty extent null explicitly.
+    return F.when(t.isNotNull(), F.least(t, F.lit(n - 1))).cast("bigint")
 
 
 def map_extent(projected: DataFrame, zoom: int = 3) -> DataFrame:

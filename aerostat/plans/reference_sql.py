@@ -339,7 +339,7 @@ _WORLD = "40075016.68557849"
 
 
 def _tile(expr: str) -> str:
-    return f"CAST(least(floor(({expr}) / {_WORLD} * 8), 7) AS BIGINT)"
+    return f"CAST(CASE WHEN ({expr}) IS NOT NULL THEN least(floor(({expr}) / {_WORLD} * 8), 7) END AS BIGINT)"
 
 
 MAP_EXTENT = f"""WITH {_MERC},
