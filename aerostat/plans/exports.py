@@ -95,7 +95,8 @@ def load_schedule_files(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule records of saved response files (bare arrays or envelopes with
     the array under ``response``), one folder per poll (``poll_id=<id>``)."""
     files = feeds.read_json_files(spark, folder)
-    recs = feeds.file_records(files, "response", keep=["poll_id"])
+    keep = [c for c in files.columns if c not in ("text", "file")]
+    recs = feeds.file_records(files, "response", keep=keep)
     return feeds.schedule_fields(recs)
 
 

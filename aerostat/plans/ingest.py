@@ -10,6 +10,7 @@ from aerostat.operators import records as rec
 from aerostat.operators import state, store
 from aerostat.operators import weather as wx
 from aerostat.plans.workspace import run_folder
+from aerostat.sources.feeds import typed_field
 from aerostat.sources.tables import METAR_REPORTS, SCHEDULE_OBS, read_table
 
 
@@ -75,10 +76,14 @@ def known_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_schedule_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    obs = _schedule(spark, tables_dir).select("poll_id", "pos", "dep_delayed", "arr_delayed", "raw")
+    """Delays read from each record's raw JSON, with key-presence flags."""
+    obs = _schedule(spark, tables_dir).select("poll_id", "pos", "raw")
     flagged = rec.presence_flags(rec.distinct_schedule_records(obs), ["dep_delayed", "arr_delayed"])
+    doc = F.try_parse_json(F.col("raw"))
     return flagged.select(
-        "poll_id", "pos", "dep_delayed", "has_dep_delayed", "arr_delayed", "has_arr_delayed", "extra_keys"
+        "poll_id", "pos",
+        typed_field(doc, "dep_delayed", "bigint").alias("dep_delayed"), "has_dep_delayed",
+        typed_field(doc, "arr_delayed", "bigint").alias("arr_delayed"), "has_arr_delayed", "extra_keys",
     )
 
 
