@@ -46,9 +46,11 @@ def with_presence(records: DataFrame, fields: list[str] = STATE_FIELDS, raw: str
     """Add ``has_<field>``: whether the record's raw JSON object has that key,
     even with a null value. A typed column alone cannot tell an absent key
     from a null one."""
-    keys = F.json_object_keys(F.col(raw))
-    return records.select(
-        "*", *[F.coalesce(F.array_contains(keys, F.lit(f)), F.lit(False)).alias(has_col(f)) for f in fields]
+    # Parse the key list once per record; every flag reads it.
+    keyed = records.select("*", F.json_object_keys(F.col(raw)).alias("_keys"))
+    return keyed.select(
+        *records.columns,
+        *[F.coalesce(F.array_contains("_keys", F.lit(f)), F.lit(False)).alias(has_col(f)) for f in fields],
     )
 
 
@@ -199,7 +201,9 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Co
     so the scan is split: keys are cut into chunks of one fetch day (poll ids,
     hence arrival order, rise with fetch time), each chunk is scanned on its
     own, and the last write of every earlier chunk is carried in from a small
-    per-(key, chunk) summary. Copies are removed within the same shuffle.
+    per-(key, chunk) summary built from the same shuffle. Redelivered copies
+    are identical and adjacent in arrival order, so they are dropped after the
+    scan instead of in a separate de-duplicating shuffle.
     """
     chunk_col = chunk if chunk is not None else _fetch_day()
     r = with_presence(records, fields).select(
@@ -208,22 +212,20 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Co
         chunk_col.alias("_chunk"),
         seq_of().alias(SEQ),
     )
-    r = r.repartition("_k", "_chunk").dropDuplicates(["_k", "_chunk", "poll_id", "pos"])
 
     def written(f: str) -> Column:
         return F.when(F.col(has_col(f)), F.struct(F.col(f).alias("v")))
 
-    w_in = (
-        Window.partitionBy("_k", "_chunk")
-        .orderBy("poll_id", "pos")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_chunk = Window.partitionBy("_k", "_chunk").orderBy("poll_id", "pos")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     scanned = r.select(
         "*",
-        F.last(SEQ, ignorenulls=True).over(w_in).alias("_in_seq"),
-        *[F.last(written(f), ignorenulls=True).over(w_in).alias(f"_in_{f}") for f in fields],
+        (F.lag(SEQ, 1).over(in_chunk) == F.col(SEQ)).alias("_copy"),
+        F.last(SEQ, ignorenulls=True).over(before).alias("_in_seq"),
+        *[F.last(written(f), ignorenulls=True).over(before).alias(f"_in_{f}") for f in fields],
     )
-    summary = r.groupBy("_k", "_chunk").agg(
+    # The summary groups by the window's own partitioning: no further shuffle.
+    summary = scanned.groupBy("_k", "_chunk").agg(
         F.max(SEQ).alias("_last_seq"),
         *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.col(has_col(f)), F.col(SEQ))).alias(f"_last_{f}")
           for f in fields],
@@ -235,7 +237,8 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Co
         F.last("_last_seq", ignorenulls=True).over(w_c).alias("_carry_seq"),
         *[F.last(f"_last_{f}", ignorenulls=True).over(w_c).alias(f"_carry_{f}") for f in fields],
     )
-    joined = scanned.join(carry, ["_k", "_chunk"], "left")
+    firsts = scanned.where(~F.coalesce(F.col("_copy"), F.lit(False)))
+    joined = firsts.join(carry, ["_k", "_chunk"], "left")
     return joined.select(
         *[c for c in records.columns],
         *[has_col(f) for f in fields],
