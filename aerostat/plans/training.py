@@ -23,6 +23,15 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.training_rows(_active(spark, tables_dir))
 
 
+def snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and read it back.
+    Model fitting passes over its input several times; reading a written
+    snapshot cuts the lineage back to the raw feeds and survives lost executors."""
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def with_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.with_label(_active(spark, tables_dir))
 
@@ -54,7 +63,7 @@ def fit_and_publish(spark: SparkSession, rows: DataFrame, models_root: str, seed
 def train_delay_model(spark: SparkSession, tables_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
     """Fit on complete active flights, publish the model, and return each
     training row with its in-sample prediction."""
-    rows = training_rows(spark, tables_dir)
+    rows = snapshot(spark, training_rows(spark, tables_dir), "training_rows")
     path = fit_and_publish(spark, rows, run_folder(spark, "models"), seed)
     model = m.load_model(path)
     return model.transform(rows).select("label", *PREDICTORS, "prediction")
@@ -100,7 +109,7 @@ def delay_regressor_fit(spark: SparkSession, tables_dir: str, seed: int = m.DEFA
     """Fit the forest alone on assembled features; rows with label and prediction."""
     from pyspark.ml import Pipeline
 
-    rows = _ordered_training_rows(spark, tables_dir)
+    rows = snapshot(spark, _ordered_training_rows(spark, tables_dir), "training_rows")
     m.check_training_rows(rows)
     feats = Pipeline(stages=m.feature_stages()).fit(rows).transform(rows)
     forest = m.delay_regressor(seed).fit(feats)
@@ -108,7 +117,7 @@ def delay_regressor_fit(spark: SparkSession, tables_dir: str, seed: int = m.DEFA
 
 
 def save_and_load_model(spark: SparkSession, tables_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
-    rows = training_rows(spark, tables_dir)
+    rows = snapshot(spark, training_rows(spark, tables_dir), "training_rows")
     fitted = m.train_delay_model(rows, seed)
     path = run_folder(spark, "model")
     m.save_model(fitted, path)
@@ -121,10 +130,10 @@ def save_and_load_model(spark: SparkSession, tables_dir: str, seed: int = m.DEFA
 
 def score_flight_state(spark: SparkSession, tables_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
     act = _active(spark, tables_dir)
-    keyed = m.complete_cases(
+    keyed = snapshot(spark, m.complete_cases(
         act.select("flight_icao", "flight_number",
                    F.coalesce(F.col("dep_delayed"), F.lit(0)).cast("bigint").alias("label"), *PREDICTORS)
-    )
+    ), "training_rows")
     fitted = m.train_delay_model(keyed.select("label", *PREDICTORS), seed)
     return m.score(fitted, keyed).select("flight_icao", "flight_number", "prediction")
 
@@ -160,7 +169,8 @@ def predict_delay_requests(spark: SparkSession, tables_dir: str, seed: int = m.D
     """Train and publish a model from the state, load it once, and score the
     valid prediction requests; rejected requests are written with reasons."""
     models_root = run_folder(spark, "models")
-    fit_and_publish(spark, training_rows(spark, tables_dir), models_root, seed)
+    rows = snapshot(spark, training_rows(spark, tables_dir), "training_rows")
+    fit_and_publish(spark, rows, models_root, seed)
     model = current_model(spark, models_root)
     checked = validate_requests(read_table(spark, tables_dir, PREDICTION_REQUESTS))
     scored, rejected = predict_requests(model, checked)
