@@ -93,7 +93,7 @@ def feature_stages(handle_invalid: str = "error") -> list:
 def check_training_rows(rows: DataFrame) -> int:
     """Fail clearly on empty input or a column with a single airport (one-hot
     encoding with the last category dropped would give an empty vector).
-    One aggregated row reaches the driver."""
+    One aggregated row reaches the Spark driver."""
     r = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("dep_icao").alias("dep"),
@@ -132,7 +132,7 @@ def fitted_airport_indexer(model: PipelineModel) -> StringIndexerModel:
 
 def model_vocabulary(model: PipelineModel) -> dict[str, list[str]]:
     """Codes the model can score: its airport labels and the rules vocabulary.
-    Bounded by the number of airports, so it is held on the driver."""
+    Bounded by the number of airports, so it is held on the Spark driver."""
     labels = fitted_airport_indexer(model).labelsArray
     return {"dep_icao": list(labels[0]), "arr_icao": list(labels[1]), "flight_rules": list(FLIGHT_RULES)}
 

@@ -149,3 +149,16 @@ def state_snapshot_diff(spark: SparkSession, tables_dir: str, a: int | None = No
     if a is None or b is None:
         a, b = default_cutoffs(spark, tables_dir)
     return state.state_changes(_schedule(spark, tables_dir), a, b)
+
+
+def scan_stored_state(spark: SparkSession, state_root: str, status: str = "landed",
+                      columns: list[str] | None = None) -> DataFrame:
+    """Read the current stored state version with a status filter and a
+    column projection. The state is partitioned by status, so the filter
+    prunes whole folders and only the projected columns are read."""
+    from aerostat.schemas import LANDED_VIEW
+
+    path = store.current_path(spark, state_root)
+    if path is None:
+        raise FileNotFoundError(f"no complete state under {state_root}")
+    return spark.read.parquet(path).where(F.col("status") == F.lit(status)).select(*(columns or LANDED_VIEW))

@@ -6,7 +6,7 @@ from aerostat.operators import delays
 from aerostat.schemas import LANDED_VIEW
 
 # Landed state rows made up for the test: (dep_icao, dep_delayed).
-B2 = [("LFPG", 10), ("LFPG", 20), ("LFPG", None), (None, 4), ("LFPO", 1)] + [("LFPO", None)] * 7 + [
+LANDED_DELAYS = [("LFPG", 10), ("LFPG", 20), ("LFPG", None), (None, 4), ("LFPO", 1)] + [("LFPO", None)] * 7 + [
     ("KJFK", None), ("KJFK", None), ("EGLL", -3)]
 
 
@@ -18,12 +18,12 @@ def _landed(spark, rows):
 
 
 def test_report_order_and_values(spark):
-    got = [tuple(r) for r in delays.airports_delay_report(_landed(spark, B2)).collect()]
+    got = [tuple(r) for r in delays.airports_delay_report(_landed(spark, LANDED_DELAYS)).collect()]
     assert got == [("LFPG", 10.0), (None, 4.0), ("LFPO", 0.12), ("KJFK", 0.0), ("EGLL", -3.0)]
 
 
 def test_report_json(spark):
-    rep = delays.airports_delay_report(_landed(spark, B2))
+    rep = delays.airports_delay_report(_landed(spark, LANDED_DELAYS))
     text = delays.airports_delay_json(rep).first()[0]
     assert text == '{"LFPG":10.0,"null":4.0,"LFPO":0.12,"KJFK":0.0,"EGLL":-3.0}'
     assert list(json.loads(text)) == ["LFPG", "null", "LFPO", "KJFK", "EGLL"]
@@ -36,10 +36,10 @@ def test_ties_break_by_airport_null_last(spark):
 
 
 def test_overall_mean_weights_flights(spark):
-    r = delays.mean_delay_report(_landed(spark, B2)).first()
+    r = delays.mean_delay_report(_landed(spark, LANDED_DELAYS)).first()
     assert r.mean_delay == 2.13  # 32 / 15
     assert r.json == '{"Retard moyen d\'airfrance":2.13}'
-    s = delays.delay_summary(_landed(spark, B2)).first()
+    s = delays.delay_summary(_landed(spark, LANDED_DELAYS)).first()
     assert (s.total, s.flights) == (32, 15)
 
 
@@ -52,8 +52,8 @@ def test_no_landed_rows(spark):
 
 
 def test_totals_add_over_disjoint_subsets(spark):
-    a, b = _landed(spark, B2[:6]), _landed(spark, B2[6:])
-    whole = {r.dep_icao: (r.total_delay, r.flights) for r in delays.airport_delay_totals(_landed(spark, B2)).collect()}
+    a, b = _landed(spark, LANDED_DELAYS[:6]), _landed(spark, LANDED_DELAYS[6:])
+    whole = {r.dep_icao: (r.total_delay, r.flights) for r in delays.airport_delay_totals(_landed(spark, LANDED_DELAYS)).collect()}
     parts = {}
     for part in (a, b):
         for r in delays.airport_delay_totals(part).collect():

@@ -12,7 +12,8 @@ from aerostat.schemas import STATE_FIELDS, STATE_KEY
 from tests.flightrows import ABSENT, metar_df, schedule_df, schedule_row, weather_body
 
 
-def _b1(spark):
+def _two_polls(spark):
+    # Two made-up polls: null keys, a later null, an absent field, a second status.
     recs = [
         (1, 0, "AFR1", "1", "active", 5, "LFPG"),
         (1, 1, "AFR2", "2", "active", 7, "LFPO"),
@@ -39,8 +40,8 @@ def _state_rows(df):
     )
 
 
-def test_b1_state(spark):
-    obs, metar = _b1(spark)
+def test_upsert_state(spark):
+    obs, metar = _two_polls(spark)
     got = _state_rows(state.public_state(state.build_state(obs, metar)))
     assert got == sorted([
         ("AFR1", "1", "active", None, "IFR", 12),
@@ -51,16 +52,16 @@ def test_b1_state(spark):
     ], key=str)
 
 
-def test_b1_metrics_and_matches(spark):
-    obs, _ = _b1(spark)
+def test_upsert_metrics_and_matches(spark):
+    obs, _ = _two_polls(spark)
     got = {r.poll_id: (r.upserted, r.matched, r.modified) for r in state.upsert_poll_metrics(obs).collect()}
     assert got == {1: (3, 1, 1), 2: (2, 2, 1)}
     m = {(r.poll_id, r.pos): (r.existed, r.prior_poll_id, r.prior_pos) for r in state.match_state(obs).collect()}
     assert m[(1, 3)] == (True, 1, 2) and m[(2, 2)] == (False, None, None) and m[(2, 0)] == (True, 1, 0)
 
 
-def test_b1_merge_any_order(spark):
-    obs, metar = _b1(spark)
+def test_merge_in_any_order(spark):
+    obs, metar = _two_polls(spark)
     whole = _state_rows(state.public_state(state.build_state(obs, metar)))
     p1, p2 = obs.where("poll_id = 1"), obs.where("poll_id = 2")
     for first, second in [(p1, p2), (p2, p1)]:
