@@ -26,6 +26,7 @@ from aerostat.schemas import STATE_FIELDS, STATE_KEY, WEATHER_FIELDS
 
 SEQ = "_seq"
 FIRST_AT = "first_at"
+LAST_AT = "last_at"
 FIRST_DEP = "first_dep_icao"
 
 
@@ -63,6 +64,7 @@ def records_as_state(records: DataFrame) -> DataFrame:
         *STATE_KEY,
         *[c for f in STATE_FIELDS for c in (F.col(f), F.when(F.col(has_col(f)), s).alias(at_col(f)))],
         s.alias(FIRST_AT),
+        s.alias(LAST_AT),
         F.col("dep_icao").alias(FIRST_DEP),
     )
 
@@ -71,7 +73,8 @@ def combine_states(states: DataFrame) -> DataFrame:
     """Fold partial states (or one-record states) into one row per key.
 
     Each field takes the value written last in arrival order; ``first_at``
-    and ``first_dep_icao`` come from the key's first record. Weather columns,
+    and ``first_dep_icao`` come from the key's first record, ``last_at`` is the
+    arrival position of its latest record. Weather columns,
     when present, are those of the earliest partial state (they were resolved
     for its first record and never change afterwards).
     """
@@ -80,6 +83,7 @@ def combine_states(states: DataFrame) -> DataFrame:
         aggs.append(F.max_by(F.col(f), F.col(at_col(f))).alias(f))
         aggs.append(F.max(at_col(f)).alias(at_col(f)))
     aggs.append(F.min(FIRST_AT).alias(FIRST_AT))
+    aggs.append(F.max(LAST_AT).alias(LAST_AT))
     aggs.append(F.min_by(F.col(FIRST_DEP), F.col(FIRST_AT)).alias(FIRST_DEP))
     if all(w in states.columns for w in WEATHER_FIELDS):
         weather = F.min_by(F.struct(*WEATHER_FIELDS), F.col(FIRST_AT))
@@ -188,7 +192,8 @@ def _fetch_day(fetched_at: str = "fetched_at") -> Column:
     return F.to_date(F.col(fetched_at))
 
 
-def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Column | None = None) -> DataFrame:
+def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Column | None = None,
+                 initial: DataFrame | None = None) -> DataFrame:
     """For every distinct schedule record, what the state held for its key just
     before the record was applied.
 
@@ -204,6 +209,10 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Co
     per-(key, chunk) summary built from the same shuffle. Redelivered copies
     are identical and adjacent in arrival order, so they are dropped after the
     scan instead of in a separate de-duplicating shuffle.
+
+    ``initial`` is a stored state (with arrival stamps) holding everything that
+    arrived before ``records``; its values are what each key's first record
+    here sees as prior.
     """
     chunk_col = chunk if chunk is not None else _fetch_day()
     r = with_presence(records, fields).select(
@@ -239,11 +248,23 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Co
     )
     firsts = scanned.where(~F.coalesce(F.col("_copy"), F.lit(False)))
     joined = firsts.join(carry, ["_k", "_chunk"], "left")
+    start_seq, start = [], {f: [] for f in fields}
+    if initial is not None:
+        init = initial.select(
+            F.struct(*[F.col(k) for k in STATE_KEY]).alias("_k"),
+            F.col(LAST_AT).alias("_init_seq"),
+            *[F.when(F.col(at_col(f)).isNotNull(), F.struct(F.col(f).alias("v"))).alias(f"_init_{f}")
+              for f in fields],
+        )
+        joined = joined.join(init, "_k", "left")
+        start_seq = [F.col("_init_seq")]
+        start = {f: [F.col(f"_init_{f}")] for f in fields}
     return joined.select(
         *[c for c in records.columns],
         *[has_col(f) for f in fields],
-        F.coalesce("_in_seq", "_carry_seq").alias("prior_seq"),
-        *[F.coalesce(f"_in_{f}", f"_carry_{f}").alias(f"prior_{f}") for f in fields],
+        "_k",
+        F.coalesce(F.col("_in_seq"), F.col("_carry_seq"), *start_seq).alias("prior_seq"),
+        *[F.coalesce(F.col(f"_in_{f}"), F.col(f"_carry_{f}"), *start[f]).alias(f"prior_{f}") for f in fields],
     )
 
 
@@ -260,11 +281,12 @@ def match_state(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_flags(records: DataFrame) -> DataFrame:
+def upsert_flags(records: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Per distinct record: ``inserted`` (its key was new), ``matched`` and
     ``modified`` (matched, and at least one present field changed value,
-    a first write of a field counting as a change)."""
-    p = prior_writes(records)
+    a first write of a field counting as a change). With ``initial``, the
+    records continue that stored state (they all arrived after it)."""
+    p = prior_writes(records, initial=initial)
     changed = [
         F.col(has_col(f)) & (F.col(f"prior_{f}").isNull() | ~F.col(f"prior_{f}")["v"].eqNullSafe(F.col(f)))
         for f in STATE_FIELDS
@@ -276,6 +298,7 @@ def upsert_flags(records: DataFrame) -> DataFrame:
     return p.select(
         "poll_id",
         "pos",
+        "_k",
         inserted.alias("inserted"),
         (~inserted).alias("matched"),
         ((~inserted) & any_change).alias("modified"),
@@ -284,7 +307,11 @@ def upsert_flags(records: DataFrame) -> DataFrame:
 
 def upsert_poll_metrics(records: DataFrame) -> DataFrame:
     """Per schedule poll: keys upserted (inserted), matched and modified."""
-    flags = upsert_flags(records)
+    return poll_counts(upsert_flags(records))
+
+
+def poll_counts(flags: DataFrame) -> DataFrame:
+    """Per poll: records that inserted, matched and modified a key."""
     return flags.groupBy("poll_id").agg(
         F.count_if("inserted").alias("upserted"),
         F.count_if("matched").alias("matched"),

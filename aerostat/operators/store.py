@@ -1,6 +1,6 @@
 """Versioned tables in a shared folder.
 
-Each version is written to its own new directory (``v=<number>.<token>``)
+Each version is written to its own new directory (``v-<number>.<token>``)
 and becomes current only once complete (``_SUCCESS``), so readers never see a
 table being overwritten, a stopped job restarts from the last complete
 version, and a retried write goes to a fresh directory instead of replacing
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v="
+_PREFIX = "v-"
 
 
 def _jpath(spark: SparkSession, *parts):
