@@ -13,8 +13,9 @@ TILE_SIZE = 256
 
 
 def distinct_positions(positions: DataFrame) -> DataFrame:
-    """One row per (poll_id, pos); redelivered copies are identical."""
-    return positions.dropDuplicates(["poll_id", "pos"])
+    """One row per (poll_id, pos); redelivered copies are identical in every
+    column, so ``distinct`` of the projected columns removes them."""
+    return positions.distinct()
 
 
 def to_points(positions: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from aerostat.schemas import SCHEDULE_RECORD_FIELDS
 
 
 def distinct_schedule_records(obs: DataFrame) -> DataFrame:
-    """One row per (poll_id, pos); redelivered copies are identical."""
-    return obs.dropDuplicates(["poll_id", "pos"])
+    """One row per (poll_id, pos). Redelivered copies are identical in every
+    column, so a plain ``distinct`` of the projected columns removes them
+    with hash aggregation (select the needed columns first)."""
+    return obs.distinct()
 
 
 def split_active(records: DataFrame) -> DataFrame:
@@ -48,9 +50,10 @@ def presence_flags(records: DataFrame, fields: list[str], raw: str = "raw") -> D
 def landing_report(obs: DataFrame, late_after: str = "1 hour") -> DataFrame:
     """One row per record with its number of copies, and ``late`` when it
     landed more than ``late_after`` after it was fetched."""
+    # Copies are identical, so min() picks the shared value (hash-aggregable).
     g = obs.groupBy("poll_id", "pos").agg(
-        F.first("fetched_at").alias("fetched_at"),
-        F.first("landed_at").alias("landed_at"),
+        F.min("fetched_at").alias("fetched_at"),
+        F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("copies"),
     )
     late = F.col("landed_at") > F.col("fetched_at") + F.expr(f"INTERVAL {late_after}")

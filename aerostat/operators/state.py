@@ -101,8 +101,8 @@ def fold_records(records: DataFrame) -> DataFrame:
 
 def station_weather(metar: DataFrame) -> DataFrame:
     """One row per (poll_id, station): the weather read from its report.
-    Copies of a report are identical, so any one is kept."""
-    reports = metar.select("poll_id", "station", "body").dropDuplicates(["poll_id", "station"])
+    Copies of a report are identical, so ``distinct`` keeps one."""
+    reports = metar.select("poll_id", "station", "body").distinct()
     rules, wind = weather_from_body("body")
     return reports.select("poll_id", "station", rules.alias("flight_rules"), wind.alias("wind_speed"))
 

@@ -48,9 +48,9 @@ def station_requests(spark: SparkSession, tables_dir: str, base: str = wx.METAR_
 
 
 def attach_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = rec.distinct_schedule_records(_schedule(spark, tables_dir)).select(
+    records = rec.distinct_schedule_records(_schedule(spark, tables_dir).select(
         "poll_id", "pos", "flight_icao", "flight_number", "status", "dep_icao"
-    )
+    ))
     return wx.attach_weather(records, wx.station_weather(_metar(spark, tables_dir)))
 
 

@@ -87,7 +87,7 @@ def labelled_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     from aerostat.functions.numeric import delay_or_zero as dz
 
-    obs = _schedule(spark, tables_dir).select("poll_id", "pos", "dep_delayed").dropDuplicates(["poll_id", "pos"])
+    obs = _schedule(spark, tables_dir).select("poll_id", "pos", "dep_delayed").distinct()
     return obs.select("poll_id", "pos", dz("dep_delayed").alias("delay"))
 
 

@@ -25,7 +25,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     'missing' (absent or null), 'type'. Extra fields are ignored and strings
     are kept exactly. Invalid requests carry null fields.
     """
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = requests.select("request_id", "body").distinct()
     doc = F.try_parse_json(F.col("body"))
     is_object = F.try_variant_get(doc, "$", "map<string, variant>").isNotNull()
     kinds = {f: F.schema_of_variant(F.try_variant_get(doc, f"$.{f}", "variant")) for f in REQUEST_FIELDS}

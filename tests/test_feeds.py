@@ -84,8 +84,9 @@ def test_json_lines_keep_nulls(spark, scratch):
     rows = spark.createDataFrame([(1, None, 2.5)], "poll_id bigint, airline_iata string, lat double")
     out = os.path.join(scratch, "jl")
     sinks.write_json_lines(rows, out)
-    line = [open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json")][0].strip()
-    assert json.loads(line) == {"poll_id": 1, "airline_iata": None, "lat": 2.5}
+    lines = [ln for f in sorted(os.listdir(out)) if f.endswith(".json")
+             for ln in open(os.path.join(out, f)).read().splitlines() if ln.strip()]
+    assert [json.loads(ln) for ln in lines] == [{"poll_id": 1, "airline_iata": None, "lat": 2.5}]
 
 
 def test_append_log_doubles_on_replay(spark, scratch):
