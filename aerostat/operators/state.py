@@ -192,7 +192,28 @@ def _fetch_day(fetched_at: str = "fetched_at") -> Column:
     return F.to_date(F.col(fetched_at))
 
 
-def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Column | None = None,
+BLOCK_ROWS = 4096
+
+
+def _written(f: str) -> Column:
+    """The value a record writes to field ``f`` (wrapped, so a written null
+    differs from no write), or null when the record leaves it alone."""
+    return F.when(F.col(has_col(f)), F.struct(F.col(f).alias("v")))
+
+
+def _carry_over(summary: DataFrame, part: list[str], order: str, fields: list[str],
+                src: str, dst: str) -> DataFrame:
+    """For every summary row, the last non-null ``<src>seq`` / ``<src><field>``
+    of the earlier rows of its ``part`` group in ``order``, as ``<dst>...``."""
+    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return summary.select(
+        "*",
+        F.last(f"{src}seq", ignorenulls=True).over(w).alias(f"{dst}seq"),
+        *[F.last(f"{src}{f}", ignorenulls=True).over(w).alias(f"{dst}{f}") for f in fields],
+    )
+
+
+def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, block_rows: int = BLOCK_ROWS,
                  initial: DataFrame | None = None) -> DataFrame:
     """For every distinct schedule record, what the state held for its key just
     before the record was applied.
@@ -203,51 +224,62 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Co
     was never written.
 
     This is a prefix scan per key. A key can hold a large share of all records,
-    so the scan is split: keys are cut into chunks of one fetch day (poll ids,
-    hence arrival order, rise with fetch time), each chunk is scanned on its
-    own, and the last write of every earlier chunk is carried in from a small
-    per-(key, chunk) summary built from the same shuffle. Redelivered copies
-    are identical and adjacent in arrival order, so they are dropped after the
-    scan instead of in a separate de-duplicating shuffle.
+    so no window partition holds a key's whole history. Records are scanned in
+    blocks of one poll and at most ``block_rows`` consecutive positions; the
+    last write of every earlier block is carried in from per-block summaries,
+    themselves scanned per (key, fetch day), with the days of a key scanned
+    last (poll ids, hence arrival order, rise with fetch time). Each level's
+    window holds a bounded number of rows: a block's records, a day's blocks,
+    a key's days. Redelivered copies are identical and adjacent in arrival
+    order, so they are dropped after the scan instead of in a separate
+    de-duplicating shuffle.
 
     ``initial`` is a stored state (with arrival stamps) holding everything that
     arrived before ``records``; its values are what each key's first record
     here sees as prior.
     """
-    chunk_col = chunk if chunk is not None else _fetch_day()
+    block = F.struct(F.col("poll_id").alias("poll_id"),
+                     F.floor(F.col("pos") / F.lit(block_rows)).alias("b"))
     r = with_presence(records, fields).select(
         "*",
         F.struct(*[F.col(k) for k in STATE_KEY]).alias("_k"),
-        chunk_col.alias("_chunk"),
+        block.alias("_block"),
         seq_of().alias(SEQ),
     )
 
-    def written(f: str) -> Column:
-        return F.when(F.col(has_col(f)), F.struct(F.col(f).alias("v")))
-
-    in_chunk = Window.partitionBy("_k", "_chunk").orderBy("poll_id", "pos")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("_k", "_block").orderBy("pos")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     scanned = r.select(
         "*",
-        (F.lag(SEQ, 1).over(in_chunk) == F.col(SEQ)).alias("_copy"),
+        (F.lag(SEQ, 1).over(in_block) == F.col(SEQ)).alias("_copy"),
         F.last(SEQ, ignorenulls=True).over(before).alias("_in_seq"),
-        *[F.last(written(f), ignorenulls=True).over(before).alias(f"_in_{f}") for f in fields],
+        *[F.last(_written(f), ignorenulls=True).over(before).alias(f"_in_{f}") for f in fields],
+    )
+    # Last write of each block, combined map-side before the shuffle (a hot
+    # key's block shrinks to one row per map task); a poll's records share
+    # one fetch day.
+    blocks = r.groupBy("_k", "_block").agg(
+        F.min(_fetch_day()).alias("_day"),
+        F.max(SEQ).alias("_b_seq"),
+        *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.col(has_col(f)), F.col(SEQ))).alias(f"_b_{f}")
+          for f in fields],
     )
-    # The summary groups by the window's own partitioning: no further shuffle.
-    summary = scanned.groupBy("_k", "_chunk").agg(
-        F.max(SEQ).alias("_last_seq"),
-        *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.col(has_col(f)), F.col(SEQ))).alias(f"_last_{f}")
+    in_day = _carry_over(blocks, ["_k", "_day"], "_block", fields, "_b_", "_d_")
+    days = blocks.groupBy("_k", "_day").agg(
+        F.max("_b_seq").alias("_l_seq"),
+        *[F.max_by(F.col(f"_b_{f}"), F.when(F.col(f"_b_{f}").isNotNull(), F.col("_block"))).alias(f"_l_{f}")
           for f in fields],
     )
-    w_c = Window.partitionBy("_k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
+    by_day = _carry_over(days, ["_k"], "_day", fields, "_l_", "_y_").select(
+        "_k", "_day", "_y_seq", *[f"_y_{f}" for f in fields])
+    carry = in_day.join(by_day, ["_k", "_day"], "left").select(
         "_k",
-        "_chunk",
-        F.last("_last_seq", ignorenulls=True).over(w_c).alias("_carry_seq"),
-        *[F.last(f"_last_{f}", ignorenulls=True).over(w_c).alias(f"_carry_{f}") for f in fields],
+        "_block",
+        F.coalesce("_d_seq", "_y_seq").alias("_carry_seq"),
+        *[F.coalesce(f"_d_{f}", f"_y_{f}").alias(f"_carry_{f}") for f in fields],
     )
     firsts = scanned.where(~F.coalesce(F.col("_copy"), F.lit(False)))
-    joined = firsts.join(carry, ["_k", "_chunk"], "left")
+    joined = firsts.join(carry, ["_k", "_block"], "left")
     start_seq, start = [], {f: [] for f in fields}
     if initial is not None:
         init = initial.select(
@@ -268,10 +300,10 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, chunk: Co
     )
 
 
-def match_state(records: DataFrame) -> DataFrame:
+def match_state(records: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per distinct record: whether its key already existed when it arrived,
     and the latest earlier record of that key."""
-    p = prior_writes(records, fields=[])
+    p = prior_writes(records, fields=[], block_rows=block_rows)
     return p.select(
         "poll_id",
         "pos",
@@ -281,12 +313,13 @@ def match_state(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_flags(records: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+def upsert_flags(records: DataFrame, initial: DataFrame | None = None,
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per distinct record: ``inserted`` (its key was new), ``matched`` and
     ``modified`` (matched, and at least one present field changed value,
     a first write of a field counting as a change). With ``initial``, the
     records continue that stored state (they all arrived after it)."""
-    p = prior_writes(records, initial=initial)
+    p = prior_writes(records, initial=initial, block_rows=block_rows)
     changed = [
         F.col(has_col(f)) & (F.col(f"prior_{f}").isNull() | ~F.col(f"prior_{f}")["v"].eqNullSafe(F.col(f)))
         for f in STATE_FIELDS

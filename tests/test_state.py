@@ -126,6 +126,20 @@ def test_fold_and_metrics_equal_row_by_row(spark, recs):
             assert got_state[k][f] == doc.get(f), (k, f)
     got_metrics = {r.poll_id: (r.upserted, r.matched, r.modified) for r in state.upsert_poll_metrics(obs).collect()}
     assert got_metrics == want_metrics
+    # Blocks of one or two records: every prior value crosses block summaries.
+    for block_rows in (1, 2):
+        flags = state.upsert_flags(obs, block_rows=block_rows)
+        got = {r.poll_id: (r.upserted, r.matched, r.modified) for r in state.poll_counts(flags).collect()}
+        assert got == want_metrics, block_rows
+
+
+def test_prefix_scan_is_independent_of_block_size(spark, tables_root):
+    obs = spark.read.parquet(f"{tables_root}/odd/schedule_obs.parquet")
+    cols = ["poll_id", "pos", "existed", "prior_poll_id", "prior_pos"]
+    want = sorted(map(tuple, state.match_state(obs).select(*cols).collect()), key=str)
+    for block_rows in (1, 3):
+        got = sorted(map(tuple, state.match_state(obs, block_rows=block_rows).select(*cols).collect()), key=str)
+        assert got == want, block_rows
 
 
 def test_batches_in_any_order_equal_one_pass(spark, tables_root):
