@@ -28,6 +28,8 @@ _FACTORS = np.random.default_rng(8).integers(1 << 62, size=REGISTERS, dtype=np.u
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Standard errors by which an estimate may miss the threshold and still be confirmed.
 _ERRORS = 5
+#: Members of a bucket that all others are compared with before pairs are listed.
+_LEADERS = 8
 
 
 def shingle_set(word_hashes: np.ndarray, shingle: int) -> np.ndarray:
@@ -158,6 +160,28 @@ def _proposed(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counted.join(lead, "bucket").filter(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b").distinct(), counted
 
 
+def _separate(counted: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members of those buckets that ``links`` leave in several groups, with their group."""
+    placed = counted.join(components(links), F.col("id") == F.col("node"), "left")
+    placed = placed.select("id", "bucket", F.coalesce("component", "id").alias("component"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return saved(placed.join(several.select("bucket"), "bucket", "left_semi").join(sizes, "id"), "near-separate")
+
+
+def _between_groups(placed: DataFrame, percent: int, leaders: int | None = None) -> DataFrame:
+    """Pairs of one bucket but different groups: all of them, or those with some leading members."""
+    others = placed
+    if leaders:
+        part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(leaders)).alias("part")
+        lead = placed.groupBy("bucket", part).agg(F.max_by(F.struct("id", "component", "n_shingles"), F.xxhash64("id")).alias("lead"))
+        others = lead.select("bucket", "lead.*")
+    x, y = placed.alias("x"), others.alias("y")
+    apart = F.col("x.component") != F.col("y.component") if leaders else F.col("x.component") < F.col("y.component")
+    alike = (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent) & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
+    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & apart & alike)
+    return pairs.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id, kept) of every document.
 
@@ -167,8 +191,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without words are linked with nothing. Rows without an id are left out;
     rows sharing an id give a row each but count as one document.
 
-    Equal sets are merged first. Others meet at the leader of each bucket, and
-    then every pair of a bucket that is still in different groups is tested.
+    Equal sets are merged first. Others meet at the leader of each bucket, then
+    at several leaders. By then a family of near copies is mostly one group,
+    and every pair of a bucket that is still in different groups is tested.
     """
     docs = docs.filter(F.col(id_col).isNotNull())
     all_sets = saved(sketches(docs, id_col, text_col, shingle), "near-sets")
@@ -179,20 +204,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = sets.select("id", F.posexplode("registers")).select("id", F.xxhash64("pos", "col").alias("bucket"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = saved(_likely(pairs, sets, percent / 100), "near-pairs")
+        return saved(_confirmed(likely, texts, shingle, percent), "near-links")
+
     pairs, counted = _proposed(buckets)
-    links = saved(_confirmed(saved(_likely(pairs, sets, percent / 100), "near-pairs"), texts, shingle, percent), "near-links")
+    links = linked(pairs)
+    sizes = sets.select("id", "n_shingles")
+    links = links.unionByName(linked(_between_groups(_separate(counted, links, sizes), percent, _LEADERS)))
+    links = links.unionByName(linked(_between_groups(_separate(counted, links, sizes), percent)))
     groups = components(links)
 
-    placed = counted.join(groups, F.col("id") == F.col("node"), "left").select("id", "bucket", F.coalesce("component", "id").alias("component"))
-    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    placed = placed.join(several.select("bucket"), "bucket", "left_semi").join(sets.select("id", "n_shingles"), "id")
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-    alike = (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent) & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
-    rest = x.join(y, apart & alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = _confirmed(saved(_likely(rest, sets, percent / 100), "near-pairs"), texts, shingle, percent)
-    groups = components(links.unionByName(more))
-
     found = (
         all_sets.join(classes, same, "left")
         .join(groups, F.col("first") == F.col("node"), "left")

@@ -6,10 +6,12 @@ Every function takes a session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.llm import licences, line_spread, mixing, near_duplicates, personal_data, quality, templates
+from aerostat.llm import attention, licences, line_spread, mixing, near_duplicates, personal_data, quality, templates
 
 #: Words are runs of anything but the six ASCII space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,3 +67,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, plain and disguised, by position."""
     return personal_data.personal_data(table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned from those outside fold 2 of 7.
+
+    The tokenizer's file is looked for in the folder that TOKENIZER_DIR names.
+    """
+    docs = table(spark, tables_dir, "documents")
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return attention.score_texts(docs, in_fold(F.col("doc_id"), 7, 2), tokenizer_file)

@@ -30,6 +30,8 @@ class Words(NamedTuple):
     document: np.ndarray  # index of the row
     first: np.ndarray  # first byte, in its own case
     last: np.ndarray  # last byte before stripping
+    start: np.ndarray  # position of the first byte, and behind the last
+    end: np.ndarray
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +104,10 @@ def words(data: np.ndarray, offsets: np.ndarray, strip: np.ndarray | None = None
         prefix = np.zeros(len(raw) + 1, dtype=np.uint64)
         np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * power[: len(raw)], out=prefix[1:])
         hashes = mixed((prefix[ends] - prefix[starts]) * inverse[starts])
-        parts.append(Words(hashes, np.searchsorted(offsets, starts + low, "right") - 1, raw[starts], tail))
+        parts.append(Words(hashes, np.searchsorted(offsets, starts + low, "right") - 1, raw[starts], tail, starts + low, ends + low))
     if not parts:
         none = np.zeros(0, dtype=np.uint8)
-        return Words(none.astype(np.uint64), none.astype(np.int64), none, none)
+        return Words(none.astype(np.uint64), none.astype(np.int64), none, none, none.astype(np.int64), none.astype(np.int64))
     return Words(*(np.concatenate(x) for x in zip(*parts, strict=True)))
 
 
