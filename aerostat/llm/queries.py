@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.llm import attention, licences, line_spread, mixing, near_duplicates, personal_data, quality, templates
+from aerostat.llm import attention, licences, line_spread, mixing, near_duplicates, personal_data, quality, repeats, templates
 
 #: Words are runs of anything but the six ASCII space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -77,3 +77,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return attention.score_texts(docs, in_fold(F.col("doc_id"), 7, 2), tokenizer_file)
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return repeats.remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
