@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Veltkamp splitter for doubles (2^27 + 1), used to get the exact product x * 100.
 _SPLITTER = 134217729.0
+# From 2^46 on, neighbouring doubles are further apart than two places, so rounding gives x itself.
+_COARSE = float(2**46)
 
 
 def delay_or_zero(c: Column | str) -> Column:
@@ -44,4 +46,4 @@ def round2(c: Column | str) -> Column:
     rounded = (f + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))) / F.lit(100.0)
     # Python keeps the sign of a negative value that rounds to zero (-0.0).
     signed = F.when((rounded == F.lit(0.0)) & (x < F.lit(0.0)), F.lit(-0.0)).otherwise(rounded)
-    return F.when(x.isNull() | F.isnan(x), x).otherwise(signed)
+    return F.when(x.isNull() | F.isnan(x) | (F.abs(x) >= F.lit(_COARSE)), x).otherwise(signed)

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostat.functions.numeric import round2
+from aerostat.plans.workspace import run_folder
 from aerostat.schemas import FLIGHT_RULES, PREDICTORS, TRAINING_VIEW
 
 RULES_INDEX = "flight_rules_index"
@@ -184,11 +184,16 @@ def airport_encoding_table(index_table: DataFrame) -> DataFrame:
 def with_row_index(df: DataFrame, order: list, name: str = "row_id") -> DataFrame:
     """Consecutive 0-based row numbers in the given order, without moving all
     rows into one task: range-partition and sort, count rows per partition,
-    and add each partition's offset (one small row per partition)."""
+    and add each partition's offset (one small row per partition).
+
+    The sorted rows are written once and both uses read that copy: range
+    partitioning samples its input, so a second run may split it differently.
+    """
+    path = run_folder(df.sparkSession, "numbered_rows")
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Sort keys are unique, so ids within each sorted partition are stable.
-    tagged = sorted_df.select("*", F.spark_partition_id().alias("_part"),
-                              F.monotonically_increasing_id().alias("_mid"))
+    sorted_df.select("*", F.spark_partition_id().alias("_part"),
+                     F.monotonically_increasing_id().alias("_mid")).write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_part", "_first",
@@ -200,10 +205,23 @@ def with_row_index(df: DataFrame, order: list, name: str = "row_id") -> DataFram
     )
 
 
-def feature_entries(features: DataFrame, row_id: str = "row_id") -> DataFrame:
-    """(row_id, feature, value) for every non-zero feature position."""
-    arr = vector_to_array(F.col(FEATURES))
-    exploded = features.select(row_id, F.posexplode(arr).alias("feature", "value"))
-    return exploded.where(F.col("value") != F.lit(0.0)).select(
-        row_id, F.col("feature").cast("bigint"), "value"
-    )
+def feature_entries(rows: DataFrame, row_id: str = "row_id") -> DataFrame:
+    """(row_id, feature, value) for every non-zero feature position of training rows.
+
+    A row has at most five, whatever the number of airports, so they are
+    taken from the indexes instead of widening the assembled vector.
+    """
+    indexer = airport_indexer().fit(rows)
+    departures, arrivals = (len(labels) - 1 for labels in indexer.labelsArray)
+    indexed = indexer.transform(rules_indexer().transform(rows))
+    hot = lambda column, width: F.when(F.col(column) < F.lit(width), F.lit(1.0))
+    dep, arr = AIRPORT_INDEX.values()
+    places = [
+        (F.lit(0), F.col("duration")),
+        (F.lit(1) + F.col(dep), hot(dep, departures)),
+        (F.lit(1 + departures) + F.col(arr), hot(arr, arrivals)),
+        (F.lit(1 + departures + arrivals), F.col(RULES_INDEX)),
+        (F.lit(2 + departures + arrivals), F.col("wind_speed")),
+    ]
+    entries = F.array(*[F.struct(at.cast("bigint").alias("feature"), v.cast("double").alias("value")) for at, v in places])
+    return indexed.select(row_id, F.inline(entries)).where(F.col("value") != F.lit(0.0))

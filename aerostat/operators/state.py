@@ -188,11 +188,9 @@ def state_with_status(records: DataFrame, metar: DataFrame | None, status: str)
 # Record-by-record views of the upsert: prior values at each record's arrival.
 # ---------------------------------------------------------------------------
 
-def _fetch_day(fetched_at: str = "fetched_at") -> Column:
-    return F.to_date(F.col(fetched_at))
-
-
 BLOCK_ROWS = 4096
+# A prefix scan summarises ranges of 2**RANGE_BITS poll ids.
+RANGE_BITS = 10
 
 
 def _written(f: str) -> Column:
@@ -227,10 +225,9 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, block_row
     so no window partition holds a key's whole history. Records are scanned in
     blocks of one poll and at most ``block_rows`` consecutive positions; the
     last write of every earlier block is carried in from per-block summaries,
-    themselves scanned per (key, fetch day), with the days of a key scanned
-    last (poll ids, hence arrival order, rise with fetch time). Each level's
-    window holds a bounded number of rows: a block's records, a day's blocks,
-    a key's days. Redelivered copies are identical and adjacent in arrival
+    themselves scanned per (key, range of poll ids), with the ranges of a
+    key scanned last. Each level's window holds a bounded number of rows: a
+    block's records, a range's blocks, a key's ranges. Redelivered copies are identical and adjacent in arrival
     order, so they are dropped after the scan instead of in a separate
     de-duplicating shuffle.
 
@@ -256,23 +253,22 @@ def prior_writes(records: DataFrame, fields: list[str] = STATE_FIELDS, block_row
         *[F.last(_written(f), ignorenulls=True).over(before).alias(f"_in_{f}") for f in fields],
     )
     # Last write of each block, combined map-side before the shuffle (a hot
-    # key's block shrinks to one row per map task); a poll's records share
-    # one fetch day.
+    # key's block shrinks to one row per map task).
     blocks = r.groupBy("_k", "_block").agg(
-        F.min(_fetch_day()).alias("_day"),
+        F.shiftright(F.min("poll_id"), RANGE_BITS).alias("_range"),
         F.max(SEQ).alias("_b_seq"),
         *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.col(has_col(f)), F.col(SEQ))).alias(f"_b_{f}")
           for f in fields],
     )
-    in_day = _carry_over(blocks, ["_k", "_day"], "_block", fields, "_b_", "_d_")
-    days = blocks.groupBy("_k", "_day").agg(
+    in_range = _carry_over(blocks, ["_k", "_range"], "_block", fields, "_b_", "_d_")
+    ranges = blocks.groupBy("_k", "_range").agg(
         F.max("_b_seq").alias("_l_seq"),
         *[F.max_by(F.col(f"_b_{f}"), F.when(F.col(f"_b_{f}").isNotNull(), F.col("_block"))).alias(f"_l_{f}")
           for f in fields],
     )
-    by_day = _carry_over(days, ["_k"], "_day", fields, "_l_", "_y_").select(
-        "_k", "_day", "_y_seq", *[f"_y_{f}" for f in fields])
-    carry = in_day.join(by_day, ["_k", "_day"], "left").select(
+    by_range = _carry_over(ranges, ["_k"], "_range", fields, "_l_", "_y_").select(
+        "_k", "_range", "_y_seq", *[f"_y_{f}" for f in fields])
+    carry = in_range.join(by_range, ["_k", "_range"], "left").select(
         "_k",
         "_block",
         F.coalesce("_d_seq", "_y_seq").alias("_carry_seq"),

@@ -10,6 +10,7 @@ files of an earlier attempt.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,22 +33,24 @@ def _number(name: str) -> int | None:
     return int(head) if head.isdigit() else None
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(number, path) of every complete version under ``root``, ascending."""
+def _newest_first(spark: SparkSession, root: str) -> Iterator[tuple[int, str]]:
+    """(number, path) of the complete versions under ``root``; each is checked when it is asked for."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        n = _number(st.getPath().getName())
-        if st.isDirectory() and n is not None and fs.exists(_jpath(spark, st.getPath(), "_SUCCESS")):
-            out.append((n, st.getPath().toString()))
-    return sorted(out)
+        return
+    found = [(_number(st.getPath().getName()), st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory()]
+    for n, path in sorted((v for v in found if v[0] is not None), reverse=True):
+        if fs.exists(_jpath(spark, path, "_SUCCESS")):
+            yield n, path
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, path) of every complete version under ``root``, ascending."""
+    return list(_newest_first(spark, root))[::-1]
 
 
 def current(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    v = complete_versions(spark, root)
-    return v[-1] if v else None
+    return next(_newest_first(spark, root), None)
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:

@@ -54,7 +54,7 @@ def positions_export(spark: SparkSession, tables_dir: str, code: str | None = "A
         pos = pos.where(F.col("airline_iata") == F.lit(code))
     out = run_folder(spark, "positions_export")
     sinks.write_json_lines(pos, out)
-    back = spark.read.schema(pos.schema).json(out)
+    back = sinks.read_json_lines(spark, out, pos.schema)
     return back.select("poll_id", "pos", "airline_iata", "lat", "lng")
 
 

@@ -10,6 +10,7 @@ from aerostat.operators import records as rec
 from aerostat.operators import state, store
 from aerostat.operators import weather as wx
 from aerostat.plans.workspace import run_folder
+from aerostat.schemas import LANDED_VIEW
 from aerostat.sources.feeds import typed_field
 from aerostat.sources.tables import METAR_REPORTS, SCHEDULE_OBS, read_table
 
@@ -24,7 +25,7 @@ def _metar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _poll_range(df: DataFrame) -> tuple[int, int]:
     row = df.agg(F.min("poll_id"), F.max("poll_id")).first()
-    return int(row[0]), int(row[1])
+    return int(row[0] or 0), int(row[1] or 0)
 
 
 def default_cutoffs(spark: SparkSession, tables_dir: str) -> tuple[int, int]:
@@ -101,35 +102,60 @@ def upsert_poll_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- stored state ------------------------------------------------------------
 
-def ingest_polls(spark: SparkSession, records: DataFrame, metar: DataFrame, state_root: str) -> DataFrame:
+#: Folder per status in a stored state. Folder names turn an empty text into
+#: null, so the status itself stays a column of the data.
+STATUS_FOLDER = "status_folder"
+
+
+def _status_folder(status: F.Column) -> F.Column:
+    return F.coalesce(F.concat(F.lit("is-"), status), F.lit("none"))
+
+
+def ingest_polls(spark: SparkSession, records: DataFrame, state_root: str) -> str:
     """Merge new schedule records into the current stored state under
-    ``state_root`` and publish the result as the next version.
+    ``state_root``, publish the result as the next version and return its path.
 
     The previous version stays readable until the new one is complete. A
     stop before completion leaves the previous version current; re-running
-    with the same records is harmless, since merging is idempotent.
+    with the same records is harmless, since merging is idempotent. Weather is
+    attached when the state is read, so a report may land after its poll.
     """
-    batch = state.build_state(records, metar)
+    merged = state.fold_records(records)
     current = store.current(spark, state_root)
-    if current is None:
-        merged, nxt = batch, 0
-    else:
-        # Read with the declared schema: partition values are not re-inferred.
-        old = spark.read.schema(batch.schema).parquet(current[1])
-        merged, nxt = state.combine_states(old.unionByName(batch.select(*old.columns))), current[0] + 1
-    path = store.write_version(merged, state_root, nxt, partition_by=["status"])
-    return spark.read.schema(batch.schema).parquet(path)
+    if current is not None:
+        old = spark.read.schema(merged.schema).parquet(current[1]).select(*merged.columns)
+        merged = state.combine_states(old.unionByName(merged))
+    number = 0 if current is None else current[0] + 1
+    return store.write_version(merged.withColumn(STATUS_FOLDER, _status_folder(F.col("status"))), state_root, number,
+                               partition_by=[STATUS_FOLDER])
 
 
-def _public(df: DataFrame) -> DataFrame:
-    return state.public_state(df)
+def ingest_in_steps(spark: SparkSession, records: DataFrame, state_root: str, steps: int) -> None:
+    """Ingest all records in ``steps`` ranges of poll ids, one version each.
+    After a stop, the same call goes on behind the last complete version."""
+    lo, hi = _poll_range(records)
+    width = (hi - lo) // steps + 1
+    for k in range(store.next_version(spark, state_root), steps):
+        ingest_polls(spark, records.where(F.col("poll_id").between(lo + k * width, lo + (k + 1) * width - 1)), state_root)
 
 
-def ingest_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every schedule record into a new stored flight state, with
-    weather frozen at each active key's first record."""
+def stored_state(spark: SparkSession, state_root: str, metar: DataFrame | None) -> DataFrame:
+    """The current stored state with weather frozen at each active key's first record."""
+    path = store.current_path(spark, state_root)
+    if path is None:
+        raise FileNotFoundError(f"no complete state under {state_root}")
+    folded = spark.read.parquet(path)
+    if metar is None:
+        return folded
+    return state.attach_first_weather(folded, state.station_weather(metar))
+
+
+def ingest_flight_state(spark: SparkSession, tables_dir: str, steps: int = 2) -> DataFrame:
+    """Upsert every schedule record into a new stored flight state, step by
+    step, with weather frozen at each active key's first record."""
     root = run_folder(spark, "flight_state")
-    return _public(ingest_polls(spark, _schedule(spark, tables_dir), _metar(spark, tables_dir), root))
+    ingest_in_steps(spark, _schedule(spark, tables_dir), root, steps)
+    return state.public_state(stored_state(spark, root, _metar(spark, tables_dir)))
 
 
 def merge_polls_into_state(spark: SparkSession, tables_dir: str, cutoff: int | None = None) -> DataFrame:
@@ -137,10 +163,11 @@ def merge_polls_into_state(spark: SparkSession, tables_dir: str, cutoff: int | N
     into it as a new version; the result equals one pass over all polls."""
     if cutoff is None:
         cutoff = default_cutoffs(spark, tables_dir)[0]
-    obs, metar = _schedule(spark, tables_dir), _metar(spark, tables_dir)
+    obs = _schedule(spark, tables_dir)
     root = run_folder(spark, "flight_state")
-    ingest_polls(spark, obs.where(F.col("poll_id") < F.lit(cutoff)), metar, root)
-    return _public(ingest_polls(spark, obs.where(F.col("poll_id") >= F.lit(cutoff)), metar, root))
+    ingest_polls(spark, obs.where(F.col("poll_id") < F.lit(cutoff)), root)
+    ingest_polls(spark, obs.where(F.col("poll_id") >= F.lit(cutoff)), root)
+    return state.public_state(stored_state(spark, root, _metar(spark, tables_dir)))
 
 
 def state_snapshot_diff(spark: SparkSession, tables_dir: str, a: int | None = None, b: int | None = None) -> DataFrame:
@@ -152,13 +179,10 @@ def state_snapshot_diff(spark: SparkSession, tables_dir: str, a: int | None = No
 
 
 def scan_stored_state(spark: SparkSession, state_root: str, status: str = "landed",
-                      columns: list[str] | None = None) -> DataFrame:
+                      columns: list[str] | None = None, metar: DataFrame | None = None) -> DataFrame:
     """Read the current stored state version with a status filter and a
-    column projection. The state is partitioned by status, so the filter
-    prunes whole folders and only the projected columns are read."""
-    from aerostat.schemas import LANDED_VIEW
-
-    path = store.current_path(spark, state_root)
-    if path is None:
-        raise FileNotFoundError(f"no complete state under {state_root}")
-    return spark.read.parquet(path).where(F.col("status") == F.lit(status)).select(*(columns or LANDED_VIEW))
+    column projection. The state has a folder per status, so the filter
+    prunes whole folders and only the projected columns are read. With
+    ``metar``, weather columns can be read too."""
+    rows = stored_state(spark, state_root, metar)
+    return rows.where(F.col(STATUS_FOLDER) == _status_folder(F.lit(status))).select(*(columns or LANDED_VIEW))

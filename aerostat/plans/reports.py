@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.operators import delays, state
+from aerostat.plans import ingest
+from aerostat.plans.workspace import run_folder
 from aerostat.schemas import LANDED_VIEW, STATE_KEY, TRAINING_VIEW
 from aerostat.sources.tables import METAR_REPORTS, SCHEDULE_OBS, read_table
 
@@ -28,11 +30,6 @@ def active(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.active_state(_schedule(spark, tables_dir), _metar(spark, tables_dir))
 
 
-def flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full flight state computed from every schedule record and report."""
-    return state.public_state(state.build_state(_schedule(spark, tables_dir), _metar(spark, tables_dir)))
-
-
 def landed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.landed_view(landed(spark, tables_dir))
 
@@ -97,22 +94,12 @@ def scan_flight_state(
     status: str = "landed",
     columns: list[str] | None = None,
 ) -> DataFrame:
-    """State rows of one status, projected to the given columns (by default the
-    six the delay reports read). The status filter reaches the parquet scan."""
-    cols = columns or LANDED_VIEW
-    rows = state.state_with_status(_schedule(spark, tables_dir), _metar(spark, tables_dir), status)
-    return rows.select(*cols)
+    """Store the flight state, then read the rows of one status from it, projected to the given
+    columns (by default the six the delay reports read)."""
+    root = run_folder(spark, "flight_state")
+    ingest.ingest_polls(spark, _schedule(spark, tables_dir), root)
+    return ingest.scan_stored_state(spark, root, status, columns, _metar(spark, tables_dir) if columns else None)
 
 
 def training_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active(spark, tables_dir).select(*TRAINING_VIEW)
-
-
-def ingest_state_table(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
-    """Write the full internal state (with arrival stamps) to ``target``,
-    partitioned by status, and return the stored rows."""
-    st = state.build_state(_schedule(spark, tables_dir), _metar(spark, tables_dir))
-    st.write.mode("errorifexists").partitionBy("status").parquet(target)
-    return spark.read.parquet(target)
-
-

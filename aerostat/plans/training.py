@@ -98,11 +98,7 @@ def _ordered_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _ordered_training_rows(spark, tables_dir)
     m.check_training_rows(rows)
-    stages = m.feature_stages()
-    from pyspark.ml import Pipeline
-
-    feats = Pipeline(stages=stages).fit(rows).transform(rows)
-    return m.feature_entries(feats)
+    return m.feature_entries(rows)
 
 
 def delay_regressor_fit(spark: SparkSession, tables_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:

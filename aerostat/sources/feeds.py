@@ -30,14 +30,18 @@ def record_texts(body: Column, key: str | None) -> Column:
     return F.from_json(body, f"struct<`{key}`: array<string>>")[key]
 
 
+def is_json(body: Column) -> Column:
+    """Whether a text parses as JSON. It is read as a stream, so neither its
+    size nor a repeated key matters, as they would for a variant value."""
+    return F.coalesce(F.get_json_object(body, "$").isNotNull() | (F.trim(body) == F.lit("null")), F.lit(False))
+
+
 def body_kind(body: Column, key: str) -> Column:
     """'records' when the body is a JSON object with an array under ``key``,
     'no_records' when it is JSON without one, 'not_json' otherwise."""
-    doc = F.try_parse_json(body)
-    has_array = F.try_variant_get(doc, f"$.{key}", "array<variant>").isNotNull()
     return (
-        F.when(doc.isNull(), F.lit("not_json"))
-        .when(has_array, F.lit("records"))
+        F.when(~is_json(body), F.lit("not_json"))
+        .when(record_texts(body, key).isNotNull(), F.lit("records"))
         .otherwise(F.lit("no_records"))
     )
 
@@ -55,14 +59,19 @@ def typed_field(doc: Column, name: str, spark_type: str) -> Column:
     return F.when(ok, value)
 
 
+def _placed(records: DataFrame) -> DataFrame:
+    """Places as 64-bit numbers, like those of stored records."""
+    return records.withColumn("pos", F.col("pos").cast("bigint"))
+
+
 def unwrap(responses: DataFrame, key: str | None, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """One row per array element: the kept response columns, ``pos`` and
     ``raw`` (the element's JSON text). Bodies without an array yield nothing."""
     keep = keep if keep is not None else ["poll_id"]
     texts = record_texts(F.col(body), key)
     if key is not None:
-        texts = F.when(body_kind(F.col(body), key) == F.lit("records"), texts)
-    return responses.select(*keep, F.posexplode(texts).alias("pos", "raw"))
+        texts = F.when(is_json(F.col(body)), texts)
+    return _placed(responses.select(*keep, F.posexplode(texts).alias("pos", "raw")))
 
 
 def schedule_fields(records: DataFrame, raw: str = "raw") -> DataFrame:
@@ -111,4 +120,4 @@ def file_records(files: DataFrame, key: str, text: str = "text", keep: list[str]
     body = F.col(text)
     # An array schema does not match an object and vice versa, so at most one applies.
     texts = F.coalesce(record_texts(body, None), record_texts(body, key))
-    return files.select(*keep, F.posexplode(texts).alias("pos", "raw"))
+    return _placed(files.select(*keep, F.posexplode(texts).alias("pos", "raw")))

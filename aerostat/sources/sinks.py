@@ -16,9 +16,18 @@ CSV_OPTIONS = {
 }
 
 
+# Timestamps keep their microseconds in JSON.
+JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per row, null fields written as null."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    df.write.mode(mode).option("ignoreNullFields", "false").options(**JSON_TIMESTAMPS).json(path)
+
+
+def read_json_lines(spark, path: str, schema) -> DataFrame:
+    """Read back :func:`write_json_lines` output."""
+    return spark.read.schema(schema).options(**JSON_TIMESTAMPS).json(path)
 
 
 def write_raw_records(df: DataFrame, path: str, raw: str = "record", keys: list[str] | None = None,

@@ -46,7 +46,7 @@ def test_fetched_envelopes_unwrap_like_saved_ones(spark):
 def test_stored_state_scan_prunes_status(spark, tables_root, scratch):
     d = f"{tables_root}/sf0.001"
     obs, metar = spark.read.parquet(f"{d}/schedule_obs.parquet"), spark.read.parquet(f"{d}/metar_reports.parquet")
-    ingest.ingest_polls(spark, obs, metar, scratch)
+    ingest.ingest_polls(spark, obs, scratch)
     scan = ingest.scan_stored_state(spark, scratch, "landed")
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(status" in plan
