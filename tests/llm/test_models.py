@@ -1,11 +1,10 @@
 """The two trained models, on texts whose class or next word can be learned."""
 
-import os
-
 import numpy as np
 from pyspark.sql import functions as F
 
 from aerostat.llm import attention, quality
+from aerostat.llm.queries import TOKENIZERS
 from tests.llm.texts import WORD, prose, table, with_odd_rows
 
 
@@ -23,7 +22,7 @@ def test_quality_network_on_held_out_texts(spark):
 
 
 def test_language_model_scores(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
     docs = with_odd_rows(spark, table(spark, [("red cat sat on my mat " * 8) + prose(k, 3 + k % 20) for k in range(150)] + ["unheardof wordz"]))
     held = F.col("doc_id") % 3 == 1
     rows = attention.score_texts(docs, held, path).collect()
