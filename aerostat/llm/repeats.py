@@ -184,19 +184,25 @@ def _among(texts: DataFrame, runs: DataFrame) -> F.Column:
     return hit("version")
 
 
+def _shared_cores(runs: DataFrame) -> DataFrame:
+    """Cores of several runs, at least one of them open."""
+    counted = runs.groupBy("core").agg(F.count("*").alias("n"), F.bool_or("open").alias("some"))
+    return saved(counted.filter("n > 1 AND some").select("core"), "repeat-shared")
+
+
 def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs that occur again as a whole, and one of each name that may still share some of its strings.
 
     Runs that are not open are known to occur again; they only serve others as partners.
+    Shared cores are written before runs are joined with them: a join straight
+    behind its aggregate could not split a core that a large share of runs has.
     """
-    shared = runs.groupBy("core").agg(F.count("*").alias("n"), F.bool_or("open").alias("some")).filter("n > 1 AND some").select("core")
-    runs = saved(runs.join(shared, "core"), "repeat-cores")
+    runs = saved(runs.join(_shared_cores(runs), "core"), "repeat-cores")
     place = F.min(F.struct("id", "version", "start", "size", "sample")).alias("place")
     names = runs.groupBy("core", "name").agg(F.expr("count(*) = 1 AND bool_and(open)").alias("open"), place)
     names = saved(names, "repeat-names")
     again = runs.filter("open").join(names.filter("NOT open").select("core", "name"), ["core", "name"]).select("id", "version", "start", "size")
-    several = names.groupBy("core").agg(F.count("*").alias("n"), F.bool_or("open").alias("some")).filter("n > 1 AND some").select("core")
-    return again, names.join(several, "core").select("place.*", "open")
+    return again, names.join(_shared_cores(names), "core").select("place.*", "open")
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
