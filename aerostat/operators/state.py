@@ -55,13 +55,14 @@ def with_presence(records: DataFrame, fields: list[str] = STATE_FIELDS, raw: str
     )
 
 
-def records_as_state(records: DataFrame) -> DataFrame:
+def records_as_state(records: DataFrame, key: list[str] = STATE_KEY) -> DataFrame:
     """Turn schedule records (typed columns plus ``raw``) into one-record
-    states: each present field is stamped with the record's arrival position."""
+    states: each present field is stamped with the record's arrival position.
+    ``key`` may name any columns of the records that aren't state fields."""
     r = with_presence(records)
     s = seq_of()
     return r.select(
-        *STATE_KEY,
+        *key,
         *[c for f in STATE_FIELDS for c in (F.col(f), F.when(F.col(has_col(f)), s).alias(at_col(f)))],
         s.alias(FIRST_AT),
         s.alias(LAST_AT),
@@ -69,7 +70,7 @@ def records_as_state(records: DataFrame) -> DataFrame:
     )
 
 
-def combine_states(states: DataFrame) -> DataFrame:
+def combine_states(states: DataFrame, key: list[str] = STATE_KEY) -> DataFrame:
     """Fold partial states (or one-record states) into one row per key.
 
     Each field takes the value written last in arrival order; ``first_at``
@@ -88,23 +89,23 @@ def combine_states(states: DataFrame) -> DataFrame:
     if all(w in states.columns for w in WEATHER_FIELDS):
         weather = F.min_by(F.struct(*WEATHER_FIELDS), F.col(FIRST_AT))
         aggs.append(weather.alias("_weather"))
-    out = states.groupBy(*STATE_KEY).agg(*aggs)
+    out = states.groupBy(*key).agg(*aggs)
     if "_weather" in out.columns:
         out = out.select("*", *[F.col("_weather")[w].alias(w) for w in WEATHER_FIELDS]).drop("_weather")
     return out
 
 
-def fold_records(records: DataFrame) -> DataFrame:
+def fold_records(records: DataFrame, key: list[str] = STATE_KEY) -> DataFrame:
     """Partial flight state of a set of schedule records, without weather."""
-    return combine_states(records_as_state(records))
+    return combine_states(records_as_state(records, key), key)
 
 
 def station_weather(metar: DataFrame) -> DataFrame:
     """One row per (poll_id, station): the weather read from its report.
-    Copies of a report are identical, so ``distinct`` keeps one."""
-    reports = metar.select("poll_id", "station", "body").distinct()
+    Copies of a report are identical, so ``distinct`` keeps one. It sees the
+    small typed rows, not the report bodies."""
     rules, wind = weather_from_body("body")
-    return reports.select("poll_id", "station", rules.alias("flight_rules"), wind.alias("wind_speed"))
+    return metar.select("poll_id", "station", rules.alias("flight_rules"), wind.alias("wind_speed")).distinct()
 
 
 def attach_first_weather(state: DataFrame, weather: DataFrame) -> DataFrame:
@@ -389,7 +390,7 @@ def state_changes(records: DataFrame, a: int, b: int) -> DataFrame:
     before_k = before.select("*", k.alias("_k"))
     before_touched = before_k.join(touched, "_k", "left_semi").drop("_k")
     after = combine_states(before_touched.unionByName(delta_state.select(*before_touched.columns)))
-    old = before_k.select("_k", *[F.col(f).alias(f"_old_{f}") for f in STATE_FIELDS], F.lit(True).alias("_had"))
+    old = before_touched.select(k.alias("_k"), *[F.col(f).alias(f"_old_{f}") for f in STATE_FIELDS], F.lit(True).alias("_had"))
     cmp = after.select("*", k.alias("_k")).join(old, "_k", "left")
     differs = F.lit(False)
     for f in STATE_FIELDS:

@@ -107,7 +107,7 @@ def upsert_poll_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 STATUS_FOLDER = "status_folder"
 
 
-def _status_folder(status: F.Column) -> F.Column:
+def status_folder(status: F.Column) -> F.Column:
     return F.coalesce(F.concat(F.lit("is-"), status), F.lit("none"))
 
 
@@ -126,7 +126,7 @@ def ingest_polls(spark: SparkSession, records: DataFrame, state_root: str) -> st
         old = spark.read.schema(merged.schema).parquet(current[1]).select(*merged.columns)
         merged = state.combine_states(old.unionByName(merged))
     number = 0 if current is None else current[0] + 1
-    return store.write_version(merged.withColumn(STATUS_FOLDER, _status_folder(F.col("status"))), state_root, number,
+    return store.write_version(merged.withColumn(STATUS_FOLDER, status_folder(F.col("status"))), state_root, number,
                                partition_by=[STATUS_FOLDER])
 
 
@@ -185,4 +185,4 @@ def scan_stored_state(spark: SparkSession, state_root: str, status: str = "lande
     prunes whole folders and only the projected columns are read. With
     ``metar``, weather columns can be read too."""
     rows = stored_state(spark, state_root, metar)
-    return rows.where(F.col(STATUS_FOLDER) == _status_folder(F.lit(status))).select(*(columns or LANDED_VIEW))
+    return rows.where(F.col(STATUS_FOLDER) == status_folder(F.lit(status))).select(*(columns or LANDED_VIEW))

@@ -22,7 +22,8 @@ _UNWRAP = ",\n  ".join(f"{f}_w.v AS {f}" for f in _FIELDS)
 # Distinct schedule records with the key set of their raw JSON object.
 SCHEDULE_RECORDS = """
 records AS (
-  SELECT DISTINCT ON (poll_id, pos) *, json_keys(raw) AS ks FROM schedule_obs
+  SELECT DISTINCT ON (poll_id, pos) *, json_keys(raw) AS ks, CAST(dep_time_utc AS DATE) AS flight_date
+  FROM schedule_obs
 )"""
 
 # Departure weather per (poll_id, station), read from the report body.
@@ -37,20 +38,22 @@ weather AS (
 )"""
 
 # Flight state: last write per field, weather of the key's first record.
-FLIGHT_STATE = f"""{SCHEDULE_RECORDS},
+def _flight_state(*key: str) -> str:
+    keys = ", ".join(key)
+    return f"""{SCHEDULE_RECORDS},
 {STATION_WEATHER},
 stamped AS (
-  SELECT flight_icao, flight_number, status, poll_id, pos,
+  SELECT {keys}, poll_id, pos,
     {_LAST_WRITE},
     first_value(poll_id) OVER w AS first_poll,
     first_value(dep_icao) OVER w AS first_dep,
-    row_number() OVER (PARTITION BY flight_icao, flight_number, status ORDER BY poll_id DESC, pos DESC) AS rn_last
+    row_number() OVER (PARTITION BY {keys} ORDER BY poll_id DESC, pos DESC) AS rn_last
   FROM records
-  WINDOW w AS (PARTITION BY flight_icao, flight_number, status ORDER BY poll_id, pos
+  WINDOW w AS (PARTITION BY {keys} ORDER BY poll_id, pos
                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ),
 flight_state AS (
-  SELECT s.flight_icao, s.flight_number, s.status,
+  SELECT {", ".join(f"s.{k}" for k in key)},
   {_UNWRAP},
   CASE WHEN s.status = 'active' THEN wx.flight_rules END AS flight_rules,
   CASE WHEN s.status = 'active' THEN wx.wind_speed END AS wind_speed
@@ -61,6 +64,11 @@ flight_state AS (
 landed AS (SELECT * FROM flight_state WHERE status = 'landed'),
 active AS (SELECT * FROM flight_state WHERE status = 'active')"""
 
+
+FLIGHT_STATE = _flight_state("flight_icao", "flight_number", "status")
+FLIGHT_HISTORY = _flight_state("flight_icao", "flight_number", "status", "flight_date")
+
+
 # Python-style rounding to two places of a double x (see functions.numeric.round2).
 def _round2(x: str) -> str:
     p = f"(({x}) * 100.0)"
@@ -484,3 +492,46 @@ INGEST_SCHEDULE_STREAM = f"""WITH {RESPONSE_ELEMENTS}
 SELECT poll_id, pos, {_typed("el", "flight_icao", "s")}, {_typed("el", "flight_number", "s")},
   {_typed("el", "status", "s")}, {_typed("el", "dep_icao", "s")}, {_typed("el", "dep_delayed", "i")}
 FROM elements"""
+
+
+# -- history and punctuality ----------------------------------------------------
+
+FLIGHT_STATE_HISTORY = f"""WITH {FLIGHT_HISTORY}
+SELECT * FROM flight_state"""
+
+_MEAN = _round2("CAST(sum(coalesce(dep_delayed, 0)) AS DOUBLE) / count(*)")
+
+AIRPORT_DELAY_HISTORY = f"""WITH {FLIGHT_HISTORY}
+SELECT dep_icao, flight_date, count(*) AS flights, CAST(sum(coalesce(dep_delayed, 0)) AS BIGINT) AS total_delay,
+  {_MEAN} AS mean_delay
+FROM landed GROUP BY dep_icao, flight_date"""
+
+WEATHER_DELAY_REPORT = f"""WITH {FLIGHT_HISTORY}
+SELECT a.flight_rules, count(*) AS flights, {_MEAN.replace("dep_delayed", "l.dep_delayed")} AS mean_delay
+FROM landed l LEFT JOIN active a ON l.flight_icao IS NOT DISTINCT FROM a.flight_icao
+  AND l.flight_number IS NOT DISTINCT FROM a.flight_number AND l.flight_date IS NOT DISTINCT FROM a.flight_date
+GROUP BY a.flight_rules"""
+
+STORED_STATE_REPORTS = f"""WITH {FLIGHT_STATE},
+known AS (SELECT * FROM active WHERE dep_icao IS NOT NULL AND arr_icao IS NOT NULL AND duration IS NOT NULL
+          AND flight_rules IS NOT NULL AND wind_speed IS NOT NULL)
+SELECT 'airports_delay' AS report, dep_icao, count(*) AS n, {_MEAN} AS mean FROM landed GROUP BY dep_icao
+UNION ALL SELECT 'mean_delay', NULL, count(*), {_MEAN} FROM landed
+UNION ALL SELECT 'training', NULL, count(*), {_MEAN} FROM known"""
+
+AIRLINE_PUNCTUALITY = f"""WITH
+flights AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY flight_date, flight.icao,
+      CASE WHEN flight_date IS NULL OR flight.icao IS NULL THEN (poll_id, pos) END
+    ORDER BY poll_id DESC, pos DESC) AS nth
+  FROM live_flights
+),
+landed AS (SELECT airline.icao AS airline_icao, departure.delay AS dep_delayed FROM flights
+           WHERE nth = 1 AND flight_status = 'landed'),
+catalog AS (SELECT icao_code, min_by((airline_name, country_name), pos) AS its FROM airline_catalog
+            WHERE icao_code IS NOT NULL GROUP BY icao_code)
+SELECT airline_icao, any_value(its[1]) AS airline_name, any_value(its[2]) AS country_name, count(*) AS flights,
+  {_MEAN} AS mean_delay
+FROM landed LEFT JOIN catalog ON airline_icao = icao_code
+GROUP BY airline_icao ORDER BY mean_delay DESC, airline_icao ASC NULLS LAST"""

@@ -77,6 +77,13 @@ AIRLINE_FIELDS = [
 ]
 AIRLINE_DDL = ", ".join(f"`{c}` string" for c in AIRLINE_FIELDS)
 
+# Fields of one aircraft position record.
+POSITION_DDL = (
+    "hex string, reg_number string, aircraft_icao string, airline_icao string, airline_iata string, "
+    "flight_number string, flight_icao string, dep_icao string, arr_icao string, lat double, lng double, dir double, "
+    "alt bigint, speed bigint, updated timestamp, status string"
+)
+
 # Labels the JSON answers are wrapped under.
 MEAN_DELAY_LABEL = "Retard moyen d'airfrance"
 PREDICTION_LABEL = "Random Forest prediction"

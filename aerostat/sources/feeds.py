@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.schemas import SCHEDULE_RECORD_TYPES
+from aerostat.schemas import AIRLINE_DDL, POSITION_DDL, SCHEDULE_RECORD_TYPES
 
 # JSON value types (as Spark's variant reports them) accepted per Spark type.
 _VARIANT_TYPES = {"string": ["STRING"], "bigint": ["BIGINT"], "timestamp": ["STRING"]}
 # Provider time format of schedule records, in UTC.
 SCHEDULE_TIME_FORMAT = "yyyy-MM-dd HH:mm"
+# Time format of aircraft positions, in UTC.
+POSITION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def record_texts(body: Column, key: str | None) -> Column:
@@ -93,16 +95,32 @@ def unwrap_schedule_responses(responses: DataFrame) -> DataFrame:
     return schedule_fields(recs)
 
 
+def airline_records(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Typed airline records of raw responses, whichever of the two envelope
+    keys holds their array: (envelope, pos, the fifteen strings)."""
+    keys = ("response", "data")
+    doc = F.from_json(body, ", ".join(f"{k} array<struct<{AIRLINE_DDL.replace('` ', '`: ')}>>" for k in keys))
+    arrays = F.array(*[F.struct(F.lit(k).alias("envelope"), doc[k].alias("records")) for k in keys])
+    found = responses.select(F.inline(arrays)).select("envelope", F.posexplode("records").alias("pos", "record"))
+    return _placed(found.select("envelope", "pos", "record.*"))
+
+
+def position_records(responses: DataFrame) -> DataFrame:
+    """Typed aircraft positions of raw responses, in feed order. Times are UTC
+    text; a field that is absent, null or of another type is null on its own."""
+    options = {"timestampFormat": POSITION_TIME_FORMAT, "timeZone": "UTC"}
+    records = unwrap(responses, "response")
+    return records.select("poll_id", "pos", F.from_json("raw", POSITION_DDL, options).alias("r")).select("poll_id", "pos", "r.*")
+
+
 def quarantine_responses(responses: DataFrame) -> DataFrame:
     """Responses that cannot be unwrapped, with the reason: 'not_json' (null,
     HTML, truncated) or 'no_records' (JSON without a response array, whatever
     the HTTP status)."""
     kind = body_kind(F.col("body"), "response")
-    return (
-        distinct_responses(responses)
-        .select("response_id", "poll_id", "http_status", kind.alias("reason"))
-        .where(F.col("reason") != F.lit("records"))
-    )
+    reasons = responses.select("response_id", "poll_id", "http_status", kind.alias("reason"))
+    # Copies are dropped after the bodies, so no body is shuffled.
+    return distinct_responses(reasons.where(F.col("reason") != F.lit("records")))
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:

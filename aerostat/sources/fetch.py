@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # transport(url, headers, params) -> (http_status, body text)
@@ -84,3 +85,22 @@ def fetch_responses(
 def bearer(token: str) -> dict:
     """Authorization header of the weather provider."""
     return {"Authorization": f"BEARER {token}"}
+
+
+def land_responses(requests: DataFrame, key: list[str], landing: str, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fetch what has not landed yet, write it to ``landing`` and return all landed rows.
+
+    ``requests`` has one row per ``key``, and ``fetch`` turns requests into
+    responses, e.g. :func:`fetch_responses` with its credentials bound. Results
+    are read from the folder, so reading them again calls no provider. A failed
+    call lands too, with ``answered`` false; it stops no other. A job that stops
+    half-way lands nothing, and its next run sends those requests again.
+    """
+    spark = requests.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        requests = requests.join(spark.read.parquet(landing).select(*key), key, "left_anti")
+    got = fetch(requests)
+    got = got.select(*requests.columns, F.col("http_status").isNotNull().alias("answered"), F.col("http_status").cast("bigint"), "body")
+    got.write.mode("append").parquet(landing)
+    return spark.read.schema(got.schema).parquet(landing)

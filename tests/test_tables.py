@@ -3,7 +3,7 @@ smallest scale and on the odd tables (nulls, repeated rows and keys)."""
 
 import pytest
 
-from aerostat.plans import exports, ingest, maps, reports, training
+from aerostat.plans import exports, history, ingest, maps, punctuality, reports, stored, training
 from aerostat.plans import reference_sql as R
 from tests import oracle
 
@@ -33,6 +33,11 @@ JOBS = {
     "validate_prediction_requests": (training, R.VALIDATE_PREDICTION_REQUESTS),
     "index_airports": (training, R.INDEX_AIRPORTS),
     "assemble_features": (training, R.ASSEMBLE_FEATURES),
+    "flight_state_history": (history, R.FLIGHT_STATE_HISTORY),
+    "airport_delay_history": (history, R.AIRPORT_DELAY_HISTORY),
+    "weather_delay_report": (history, R.WEATHER_DELAY_REPORT),
+    "stored_state_reports": (stored, R.STORED_STATE_REPORTS),
+    "airline_punctuality": (punctuality, R.AIRLINE_PUNCTUALITY),
 }
 
 
@@ -42,4 +47,4 @@ def test_job_matches_reference_sql(spark, tables_root, scale, name):
     d = f"{tables_root}/{scale}"
     module, sql = JOBS[name]
     df = getattr(module, name)(spark, d)
-    oracle.assert_same_rows(df, oracle.duck(d), sql, ordered=(name == "airports_delay_report"))
+    oracle.assert_same_rows(df, oracle.duck(d), sql, ordered=name in ("airports_delay_report", "airline_punctuality"))
