@@ -1,9 +1,9 @@
 """Where jobs write intermediate and published tables.
 
-On a cluster this is the shared folder named by ``spark.checkpoint.dir``; it
-is read from the session and never replaced. Only a local-mode session with
-no such setting (tests, a laptop) gets a fresh temporary folder, which is
-then set as the checkpoint folder too.
+On a cluster this is the shared folder named by ``spark.checkpoint.dir``, or
+the one given to ``SparkContext.setCheckpointDir``; neither is ever replaced.
+Only a local-mode session with no such folder (tests, a laptop) gets a fresh
+temporary one, which is then its checkpoint folder too.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="aerostat-")
-        spark.conf.set(_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="aerostat-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
