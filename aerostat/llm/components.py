@@ -13,16 +13,25 @@ def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("to").alias("low"))
 
 
+def _state(links: DataFrame) -> tuple:
+    """Tells whether a step changed the links."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every linked node; the component is its smallest node.
 
     ``links`` has two columns of ids. Each step hooks neighbours to the
     smallest node near them, so paths shorten geometrically. Only minima are
-    gathered per node, never lists of neighbours.
+    gathered per node, never lists of neighbours. An earlier result may be
+    passed with new links added to it, which takes fewer steps than all links.
     """
     a, b = (F.col(c) for c in links.columns[:2])
     links = links.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct()
-    links, before = saved(links, "components"), None
+    links = saved(links, "components")
+    before = _state(links)
+    if not before[0]:
+        return links.withColumnRenamed("to", "component")
     while True:
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
         hooked = (
@@ -40,7 +49,7 @@ def components(links: DataFrame) -> DataFrame:
             .distinct(),
             "components",
         )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        now = _state(links)
         if now == before:
             return links.withColumnRenamed("to", "component")
         before = now

@@ -160,9 +160,9 @@ def _proposed(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counted.join(lead, "bucket").filter(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b").distinct(), counted
 
 
-def _separate(counted: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Members of those buckets that ``links`` leave in several groups, with their group."""
-    placed = counted.join(components(links), F.col("id") == F.col("node"), "left")
+def _separate(counted: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members of those buckets that still hold several groups, with their group."""
+    placed = counted.join(groups, F.col("id") == F.col("node"), "left")
     placed = placed.select("id", "bucket", F.coalesce("component", "id").alias("component"))
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     return saved(placed.join(several.select("bucket"), "bucket", "left_semi").join(sizes, "id"), "near-separate")
@@ -209,11 +209,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return saved(_confirmed(likely, texts, shingle, percent), "near-links")
 
     pairs, counted = _proposed(buckets)
-    links = linked(pairs)
+    groups = components(linked(pairs))
     sizes = sets.select("id", "n_shingles")
-    links = links.unionByName(linked(_between_groups(_separate(counted, links, sizes), percent, _LEADERS)))
-    links = links.unionByName(linked(_between_groups(_separate(counted, links, sizes), percent)))
-    groups = components(links)
+    for leaders in (_LEADERS, None):
+        between = _between_groups(_separate(counted, groups, sizes), percent, leaders)
+        groups = components(groups.union(linked(between)))
 
     found = (
         all_sets.join(classes, same, "left")
