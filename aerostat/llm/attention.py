@@ -3,8 +3,8 @@
 The model reads the subword ids of a public tokenizer in overlapping windows:
 half of a window is context, the other half is scored, so every token is
 scored exactly once. A word's probability is the product of its subwords'.
-Word counts over all training texts sharpen it: the model's probability is the
-prior, and counted words add their own evidence.
+Word counts over all training texts sharpen it: the model says how likely a
+group of words is in this context, and counts divide that among its words.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from aerostat.llm.words import text_bytes, words
 HALF = 16
 #: Size of vectors, most frequent subwords with a vector of their own, and with an output of their own.
 WIDTH, INPUTS, OUTPUTS = 16, 1024, 96
+#: Outputs for the other subwords, by the kind of text that they are typical of; one more is for those not sampled.
+TOPICS = 12
 #: Bounds: documents to train on, windows of them, and words whose counts every task holds.
 TRAINING_DOCUMENTS, TRAINING_WINDOWS, HELD_WORDS = 1000, 12_000, 1 << 19
 _END = np.uint64(0)  # stands for the end of a text among word hashes
@@ -60,7 +62,7 @@ def forward(m: Attention, seen: np.ndarray) -> tuple[np.ndarray, ...]:
 def train(seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, epochs: int = 6, rate: float = 0.01, seed: int = 1) -> Attention:
     """Fit the model by Adam; ``wanted`` are the outputs to predict where ``real`` holds."""
     rng = np.random.default_rng(seed)
-    shapes = [(INPUTS + 2, WIDTH), (2 * HALF, WIDTH), *[(WIDTH, WIDTH)] * 3, (WIDTH, OUTPUTS + 1), (OUTPUTS + 1,)]
+    shapes = [(INPUTS + 2, WIDTH), (2 * HALF, WIDTH), *[(WIDTH, WIDTH)] * 3, (WIDTH, OUTPUTS + TOPICS + 1), (OUTPUTS + TOPICS + 1,)]
     m = Attention(*(rng.normal(0, 0.1, s).astype(np.float32) for s in shapes))
     first, second, step = [np.zeros_like(x) for x in m], [np.zeros_like(x) for x in m], 0
     flat = lambda x: x.reshape(-1, x.shape[-1])
@@ -89,6 +91,28 @@ def train(seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, epochs: int =
     return m
 
 
+def topic_outputs(seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, size: int, steps: int = 20, seed: int = 3) -> np.ndarray:
+    """The output of each of ``size`` subwords, given by rank.
+
+    Windows are grouped by their frequent subwords (k-means on the unit
+    sphere), which mostly tells languages and genres apart. A subword without
+    an output of its own gets that of the group it is most typical of.
+    """
+    use = np.stack([np.bincount(w[w < OUTPUTS], minlength=OUTPUTS) for w in seen]) ** 0.5
+    use /= np.maximum(np.linalg.norm(use, axis=1, keepdims=True), 1)
+    centres = use[np.random.default_rng(seed).integers(len(use), size=TOPICS)]
+    for _ in range(steps):
+        topic = (use @ centres.T).argmax(axis=1)
+        centres = np.stack([use[topic == k].sum(axis=0) for k in range(TOPICS)])
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    counts = np.zeros((TOPICS, size))
+    np.add.at(counts, (np.repeat(topic, HALF), wanted.ravel()), real.ravel())
+    best = (counts / (counts.sum(axis=1, keepdims=True) + 1)).argmax(axis=0)
+    out = OUTPUTS + np.where(counts.sum(axis=0) > 0, best, TOPICS)
+    out[:OUTPUTS] = np.arange(OUTPUTS)[:size]
+    return out
+
+
 @functools.cache
 def _tokenizer(path: str):
     from tokenizers import Tokenizer
@@ -181,31 +205,34 @@ class Scorer(NamedTuple):
 
     model: Attention
     rank: np.ndarray  # of each subword by frequency
+    output: np.ndarray  # of each subword
     log_inner: np.ndarray  # log probability of a subword given its output
+    log_share: np.ndarray  # of each output among the first subwords of words
     held: np.ndarray  # sorted hashes of frequent words
     counts: np.ndarray
     n: int
     v: int
 
-    def log_words(self, t: Tokens, block: int = 1024) -> np.ndarray:
-        """The attention model's natural log probability of every word."""
+    def log_words(self, t: Tokens, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+        """The attention model's natural log probability of every word, and how much likelier than usual its group is."""
         seen, at, real = _windows(np.minimum(self.rank, INPUTS)[t.ids], np.repeat(t.row, t.size), INPUTS + 1)
-        wanted = np.minimum(self.rank, OUTPUTS)[t.ids]
+        wanted = self.output[t.ids]
         logs = np.zeros(len(t.ids))
         for k in range(0, len(seen), block):
             places = at[k : k + block]
             p = np.take_along_axis(forward(self.model, seen[k : k + block])[0], wanted[places][..., None], 2)[..., 0]
             logs[places[real[k : k + block]]] = np.log(np.maximum(p[real[k : k + block]], 1e-30))
-        logs += self.log_inner[t.ids]
-        return np.add.reduceat(logs, np.cumsum(t.size) - t.size)
+        first = np.cumsum(t.size) - t.size
+        lift = np.exp(logs[first] - self.log_share[wanted[first]])
+        return np.add.reduceat(logs + self.log_inner[t.ids], first), lift
 
 
 def _partial_counts(path: str):
-    """Counts of words (kind 0) and subwords (kind 1), added up over many texts before they leave the task."""
+    """Counts of words (kind 0), subwords (1) and first subwords of words (2), added up over many texts before they leave the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(path)
-        inner = np.zeros(subwords.end_id + 1, dtype=np.int64)
+        inner, opening = np.zeros((2, subwords.end_id + 1), dtype=np.int64)
         held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
         def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -215,6 +242,7 @@ def _partial_counts(path: str):
             for k in range(0, whole.num_rows, 512):
                 t = _tokens(whole.column(0).slice(k, 512), subwords)
                 inner += np.bincount(t.ids, minlength=len(inner))
+                opening += np.bincount(t.ids[np.cumsum(t.size) - t.size], minlength=len(inner))
                 held, where = np.unique(np.concatenate([held, t.distinct]), return_inverse=True)
                 counts = np.bincount(where, np.concatenate([counts, np.bincount(t.word, minlength=len(t.distinct))])).astype(np.int64)
                 if len(held) > 1_000_000:
@@ -222,6 +250,7 @@ def _partial_counts(path: str):
                     held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         yield rows(0, held.view(np.int64), counts)
         yield rows(1, np.flatnonzero(inner), inner[inner > 0])
+        yield rows(2, np.flatnonzero(opening), opening[opening > 0])
 
     return run
 
@@ -233,8 +262,7 @@ def _sampled_windows(path: str, rank: np.ndarray):
             t = _tokens(batch.column(0), subwords)
             seen, at, real = _windows(np.minimum(rank, INPUTS)[t.ids], np.repeat(t.row, t.size), INPUTS + 1)
             pick = np.random.default_rng(len(t.ids)).permutation(len(seen))[: TRAINING_WINDOWS * len(batch) // TRAINING_DOCUMENTS + 1]
-            wanted = np.minimum(rank, OUTPUTS)[t.ids][at]
-            packed = np.concatenate([seen, wanted, real], axis=1)[pick].astype(np.int16)
+            packed = np.concatenate([seen, rank[t.ids][at], real], axis=1)[pick].astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in packed], pa.binary())], names=["window"])
 
     return run
@@ -262,16 +290,19 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_file: str, id_col:
     n, v = (int(x or 0) for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
 
     inner = np.full(_tokenizer(path).get_vocab_size(), 0.5)
-    for _, key, count in counts.filter("kind = 1").toPandas().itertuples(index=False):
-        inner[key] += count
+    opening = np.zeros(len(inner))
+    for kind, key, count in counts.filter("kind > 0").toPandas().itertuples(index=False):
+        (inner if kind == 1 else opening)[key] += count
     rank = np.empty(len(inner), dtype=np.int64)
     rank[np.argsort(-inner, kind="stable")] = np.arange(len(inner))
-    others = rank >= OUTPUTS
-    log_inner = np.where(others, np.log(inner / inner[others].sum()), 0.0)
     sample = known.orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS).select("text")
     packed = sample.mapInArrow(_sampled_windows(path, rank), "window binary").toPandas()["window"].sort_values()
-    rows = np.frombuffer(b"".join(packed), dtype=np.int16).reshape(-1, 4 * HALF).astype(np.int64)
-    model = train(rows[:, : 2 * HALF], rows[:, 2 * HALF : 3 * HALF], rows[:, 3 * HALF :].astype(np.float32))
+    rows = np.frombuffer(b"".join(packed), dtype=np.int32).reshape(-1, 4 * HALF).astype(np.int64)
+    seen, wanted, real = rows[:, : 2 * HALF], rows[:, 2 * HALF : 3 * HALF], rows[:, 3 * HALF :].astype(np.float32)
+    by_rank = topic_outputs(seen, wanted, real, len(rank)) if len(rows) else np.minimum(np.arange(len(rank)), OUTPUTS)
+    model, output = train(seen, by_rank[wanted], real), by_rank[rank]
+    log_inner = np.log(inner / np.bincount(output, inner)[output])
+    log_share = np.log(np.maximum(np.bincount(output, opening, minlength=OUTPUTS + TOPICS + 1), 0.5) / max(opening.sum(), 1))
 
     spread = vocabulary.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(HELD_WORDS).toPandas()
     fits = spread["n"][spread["words"].cumsum() <= HELD_WORDS]
@@ -279,7 +310,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_file: str, id_col:
     held = vocabulary.filter(F.col("n") >= least).toPandas()
     hashes = held["key"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    scorer = Scorer(model, rank, log_inner, hashes[order], held["n"].to_numpy(dtype=np.int64)[order], n, v)
+    scorer = Scorer(model, rank, output, log_inner, log_share, hashes[order], held["n"].to_numpy(dtype=np.int64)[order], n, v)
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,30 +320,30 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_file: str, id_col:
             for k in range(0, whole.num_rows, 256):
                 batch = whole.slice(k, 256)
                 t = _tokens(batch.column(2), subwords)
-                log_p = s.log_words(t)
+                log_p, lift = s.log_words(t)
                 at = np.minimum(np.searchsorted(s.held, t.distinct), max(len(s.held) - 1, 0))
                 is_held = s.held[at] == t.distinct if len(s.held) else np.zeros(len(t.distinct), bool)
                 count = np.where(is_held, s.counts[at], 0)[t.word] if len(s.held) else np.zeros(len(t.word))
                 found = is_held[t.word]
                 total = lambda x: np.bincount(t.row, x, minlength=batch.num_rows)
-                mixed = np.log10((count + s.v * np.exp(log_p)) / (s.n + s.v)) if s.n else log_p / np.log(10)
+                mixed = np.log10((count * lift + s.v * np.exp(log_p)) / (s.n + s.v)) if s.n else log_p / np.log(10)
                 rare = np.flatnonzero(~found)
                 places = np.concatenate([[0], np.cumsum(np.bincount(t.row[rare], minlength=batch.num_rows))]).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(places, pa.array(x)) for x in (t.distinct[t.word[rare]].view(np.int64), log_p[rare])]
+                lists = [pa.ListArray.from_arrays(places, pa.array(x)) for x in (t.distinct[t.word[rare]].view(np.int64), log_p[rare], lift[rare])]
                 columns = [pa.array(row_id + np.arange(batch.num_rows)), batch.column(0), batch.column(1)]
                 sums = [total(None).astype(np.int64), total(found).astype(np.int64), total(np.log10(count + 1) * found), total(np.where(found, mixed, 0))]
                 row_id += batch.num_rows
                 yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, sums), *lists], names=names)
 
-    names = ["row", "id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "rare_p"]
+    names = ["row", "id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "rare_p", "lift"]
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>, rare_p array<double>"
+    schema = f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>, rare_p array<double>, lift array<double>"
     scored = saved(docs.mapInArrow(run, schema), "text-scores")
-    lookups = scored.select("row", F.inline(F.arrays_zip("rare", "rare_p"))).join(vocabulary.filter(F.col("n") < least), F.col("rare") == F.col("key"), "left")
+    lookups = scored.select("row", F.inline(F.arrays_zip("rare", "rare_p", "lift"))).join(vocabulary.filter(F.col("n") < least), F.col("rare") == F.col("key"), "left")
     count = F.coalesce("n", F.lit(0))
     # For words never seen, the prior may be too small for a double: its logarithm is used as it is.
     prior = (F.lit(float(np.log(max(v, 1)))) + F.col("rare_p")) / float(np.log(10))
-    word_score = F.when(count > 0, F.log10(count + F.lit(float(v)) * F.exp("rare_p"))).otherwise(prior) - float(np.log10(max(n + v, 1)))
+    word_score = F.when(count > 0, F.log10(count * F.col("lift") + F.lit(float(v)) * F.exp("rare_p"))).otherwise(prior) - float(np.log10(max(n + v, 1)))
     looked_up = lookups.groupBy("row").agg(
         F.count("n").alias("more_known"), F.sum(F.log10(count + 1.0)).alias("more_base"), F.sum(word_score).alias("more_score")
     )
