@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are hash-joined between documents and benchmark
 items, and the values that fill the placeholders must correspond: one value of
-the item to one value of the document, wherever it recurs.
+the item to one value of the passage, wherever it recurs there. A document may
+hold an item several times, each time with other values.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostat.llm.tables import in_mask, membership_mask, saved
@@ -100,6 +101,19 @@ def _template_lengths(items: DataFrame, window: int) -> DataFrame:
     return items.mapInArrow(run, "id long, length int")
 
 
+def _passages(offset: Column, reach: Column) -> Column:
+    """The passages of a document that a match counts for, given by kind and place.
+
+    ``offset`` is how far into the document the item would begin, ``reach`` the
+    item's length. Matches of one unbroken copy share their offset. In a copy
+    with words added or left out they lie close together: of two rows of
+    stretches, shifted by half, one holds them without the next copy's. The
+    whole document counts too, for an item that is scattered over it.
+    """
+    place = lambda kind, at: F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("place"))
+    return F.array(place(0, F.lit(0)), place(1, offset), place(2, F.floor(offset / reach)), place(3, F.floor(offset / reach + 0.5)))
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -114,9 +128,10 @@ def contaminated(
 ) -> DataFrame:
     """(id, item_id, coverage, agreement, exact) of documents that contain a benchmark item.
 
-    ``coverage`` is the share of the item's windows found in the document,
-    ``agreement`` the share of placeholder values that correspond one to one,
-    ``exact`` whether all values are the item's own. Items shorter than a
+    Every passage that may be a copy of the item is judged by itself, and the
+    best one is reported. ``coverage`` is the share of the item's windows found
+    in it, ``agreement`` the share of placeholder values that correspond one to
+    one, ``exact`` whether all values are the item's own. Items shorter than a
     window are matched whole. At least ``min_literal`` of a window's words must
     be literal, so bare placeholders match nothing. Items with equal text are
     reported under their smallest id. Null or empty texts, and rows without an
@@ -133,32 +148,33 @@ def contaminated(
     counted = _template_lengths(items, window).withColumnsRenamed({"id": "owner", "length": "own_length"})
     wanted = template_windows(items, "id", "text", lengths, min_literal)
     wanted = saved(wanted.join(counted, (F.col("id") == F.col("owner")) & (F.col("length") == F.col("own_length"))).drop("owner", "own_length"), "item-windows")
-    of_item = wanted.groupBy("id").agg(F.countDistinct("hash").alias("windows"))
+    of_item = wanted.groupBy("id").agg(F.countDistinct("hash").alias("windows"), F.max(F.col("position") + F.col("length")).alias("reach"))
     found = template_windows(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, lengths, min_literal, membership_mask(wanted.select("hash")))
-    i = wanted.select(F.col("id").alias("item"), "hash", F.col("slots").alias("item_slots"))
-    pairs = saved(found.join(i, "hash").select("id", "item", "hash", "slots", "item_slots"), "template-matches")
+    i = wanted.join(of_item, "id").select(F.col("id").alias("item"), "hash", F.col("slots").alias("item_slots"), F.col("position").alias("item_position"), "windows", "reach")
+    offset = (F.col("position") - F.col("item_position")).alias("offset")
+    pairs = saved(found.join(i, "hash").select("id", "item", "hash", "slots", "item_slots", offset, "windows", "reach"), "template-matches")
+    pairs = pairs.withColumn("passage", F.explode(_passages(F.col("offset"), F.col("reach"))))
+    passage = ["id", "item", "passage"]
     covered = (
-        pairs.groupBy("id", "item")
-        .agg(F.countDistinct("hash").alias("matched"))
-        .join(of_item.withColumnRenamed("id", "item"), "item")
-        .withColumn("coverage", F.col("matched") / F.col("windows"))
+        pairs.groupBy(passage)
+        .agg((F.countDistinct("hash") / F.max("windows")).alias("coverage"))
         .filter(F.col("coverage") >= min_coverage)
     )
     votes = (
-        pairs.select("id", "item", F.inline(F.arrays_zip("item_slots", "slots")))
+        pairs.select(*passage, F.inline(F.arrays_zip("item_slots", "slots")))
         .filter(F.col("item_slots") != 0)
-        .groupBy("id", "item", "item_slots", "slots")
+        .groupBy(*passage, "item_slots", "slots")
         .agg(F.count("*").alias("n"))
-        .groupBy("id", "item", "item_slots")
+        .groupBy(*passage, "item_slots")
         .agg(F.max("n").alias("most"), F.sum("n").alias("all"), F.sum(F.when(F.col("slots") == F.col("item_slots"), F.col("n")).otherwise(0)).alias("own"))
-        .groupBy("id", "item")
+        .groupBy(passage)
         .agg((F.sum("most") / F.sum("all")).alias("agreement"), (F.sum("own") == F.sum("all")).alias("exact"))
     )
-    out = covered.join(votes, ["id", "item"], "left")
-    agreement = F.coalesce("agreement", F.lit(1.0))
-    return out.filter(agreement >= min_agreement).select(
-        F.col("id").alias(id_col), F.col("item").alias("item_id"), "coverage", agreement.alias("agreement"), F.coalesce("exact", F.lit(True)).alias("exact")
+    judged = covered.join(votes, passage, "left").select(
+        "id", "item", "coverage", F.coalesce("exact", F.lit(True)).alias("exact"), F.coalesce("agreement", F.lit(1.0)).alias("agreement")
     )
+    best = judged.filter(F.col("agreement") >= min_agreement).groupBy("id", "item").agg(F.max(F.struct("coverage", "exact", "agreement")).alias("best"))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias("item_id"), "best.coverage", "best.agreement", "best.exact")
 
 
 _UNIT_HASHES = np.array([hash_of(u) for u in UNITS], dtype=np.uint64)

@@ -14,6 +14,16 @@ def test_finds_copies_and_questions_with_other_values(spark):
     assert out[0].item_id == 7 and out[0].exact and not out[2].exact and out[2].agreement == 1
 
 
+def test_several_versions_of_a_question_in_one_document(spark):
+    versions = [QUESTION] + [QUESTION.replace("12", str(40 + k)).replace("3", str(60 + k)).replace("Anna", name) for k, name in enumerate(["Boris", "Carla", "Dario"])]
+    longer = [v.replace("for her shop", "for her small new shop") for v in versions]
+    texts = [" ".join(versions[:2]), prose(1, 40) + " . " + f" . {prose(2, 30)} . ".join(versions[1:]), " ".join(longer[1:])]
+    items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    out = {r.doc_id: r for r in contaminated(table(spark, texts), items).collect()}
+    assert set(out) == {0, 1, 2}
+    assert out[0].exact and out[0].coverage == 1 and not out[1].exact and not out[2].exact
+
+
 def test_empty_tables(spark):
     docs, items = table(spark, [QUESTION]), spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert contaminated(docs.limit(0), items).count() == 0
