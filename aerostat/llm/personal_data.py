@@ -47,12 +47,19 @@ _SIGN = r"(?:\s*[\[({{<]\s*{0}\s*[\])}}>]\s*|\s+{0}\s+)"
 _AT, _DOT = _SIGN.format("(?:at|@)"), _SIGN.format(r"(?:dot|\.)")
 #: Last parts of domains that disguised addresses may have; in prose, other words follow "dot".
 _TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|ai|app|dev|uk|de|fr|es|eu|nl|ch|ca|au|jp|cn|ru|br|example|test|invalid"
+_DOMAIN_AFTER_AT = rf"[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*(?:{_DOT}|\.)(?:{_TOP_DOMAINS})\b"
 #: An address whose @ or dots are written out.
-_DISGUISED = re.compile(
-    rf"(?i)(?<![a-z0-9._%+-])[a-z0-9_%+-]+(?:(?:\.|{_DOT})[a-z0-9_%+-]+)*(?:@|{_AT})[a-z0-9-]+"
-    rf"(?:(?:\.|{_DOT})[a-z0-9-]+)*(?:{_DOT}|\.)(?:{_TOP_DOMAINS})\b"
+_DISGUISED = re.compile(rf"(?i)(?<![a-z0-9._%+-])[a-z0-9_%+-]+(?:(?:\.|{_DOT})[a-z0-9_%+-]+)*(?:@|{_AT}){_DOMAIN_AFTER_AT}")
+#: The end of every such address, from the a of "at" or the @ on; much faster to search for.
+_MAYBE_DISGUISED = re.compile(rf"[@aA](?:(?<=@)|[tT](?=[\s\])}}>]))(?:\s*[\])}}>])?\s*(?i:{_DOMAIN_AFTER_AT})")
+#: Words before "at" and a plain domain that speak of a site, not of a mailbox.
+_SITE_MENTION = re.compile(
+    r"(?i)(?:us|me|him|her|them|it|this|that|these|one|more|and|or|is|are|was|be|up|out|now|here|online|live|free|only|also|look|looking|looked|"
+    r"available|found|find|read|see|seen|visit|site|website|page|blog|shop|store|hosted|published|posted|work|works|worked|working|"
+    r"download|downloaded|order|register|information|details)\s+at\s+[a-z0-9.-]+"
 )
-_MAYBE_DISGUISED = re.compile(r"(?i)[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s")
+#: A written-out dot between figures, with the figure before it.
+_DOT_IN_NUMBER = re.compile(rf"(?i)[0-9]{_DOT}(?=[0-9])")
 _AT_SIGN, _DOT_SIGN = re.compile(f"(?i){_AT}"), re.compile(f"(?i){_DOT}")
 
 
@@ -118,13 +125,18 @@ def disguised(text: str) -> dict[str, list[Span]]:
         for m in _SPELLED_RUN.finditer(plain):
             parts = list(_SPELLED_PART.finditer(m[0]))
             pieces.append((*m.span(), "".join(_DIGITS[p[1].lower()] if p[1] else p[2] for p in parts)))
-    if ("dot" in lower or "@" in lower or any(b in lower for b in "[({<")) and _MAYBE_DISGUISED.search(plain):
+    if _MAYBE_DISGUISED.search(plain):
         for m in _DISGUISED.finditer(plain):
-            pieces.append((*m.span(), _DOT_SIGN.sub(".", _AT_SIGN.sub("@", m[0]))))
+            address = _DOT_SIGN.sub(".", _AT_SIGN.sub("@", m[0]))
+            if address != m[0] and not _SITE_MENTION.fullmatch(m[0]):
+                pieces.append((*m.span(), address))
+    pieces += [(m.start() + 1, m.end(), ".") for m in _DOT_IN_NUMBER.finditer(plain)]
     if plain is text and not pieces:
         return {}
-    pieces.sort()
-    pieces = [p for k, p in enumerate(pieces) if not k or p[0] >= pieces[k - 1][1]]
+    pieces, found = [], sorted(pieces)
+    for piece in found:
+        if not pieces or piece[0] >= pieces[-1][1]:
+            pieces.append(piece)
     shown, here, there = _rewritten(plain, pieces)
 
     def source(position: int, is_end: bool) -> int:

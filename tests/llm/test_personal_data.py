@@ -3,7 +3,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aerostat.llm.personal_data import find_spans, personal_data
+from aerostat.llm.personal_data import _DISGUISED, _MAYBE_DISGUISED, find_spans, personal_data
 from tests.llm.texts import table, with_odd_rows
 
 # All addresses and numbers here are made up for the tests.
@@ -42,13 +42,27 @@ def test_disguised_data_maps_back_to_its_source():
         ("é write to jo.doe [at] mail [dot] example [dot] com now", "email", "jo.doe [at] mail [dot] example [dot] com"),
         ("mail jо@exаmple.com!", "email", "jо@exаmple.com"),
         ("server １０.0.0.1 is up", "ip", "１０.0.0.1"),
+        ("server 10[.]0[.]0[.]1 is up", "ip", "10[.]0[.]0[.]1"),
+        ("server 10 dot 0 dot 0 dot 1 is up", "ip", "10 dot 0 dot 0 dot 1"),
+        ("call +49 dot 30 dot 1234567 now", "phone", "+49 dot 30 dot 1234567"),
+        ("ask jane @ example.com", "email", "jane @ example.com"),
+        ("ask: jane at example.com", "email", "jane at example.com"),
+        ("ask: a dot 1 dot 2 dot 3 (AT) example.com", "email", "a dot 1 dot 2 dot 3 (AT) example.com"),
     ]:
         plain_spans, every = find_spans(text)
         assert not plain_spans[kind] or text[slice(*plain_spans[kind][0])] != source
         assert source in [text[a:b] for a, b in every[kind]]
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(["a", "jo", "@", "at", "At", "dot", ".", "[", "]", "(", ")", " ", "  ", "\n", "example", "com", "1"]), max_size=16))
+def test_quick_search_misses_no_disguised_address(parts):
+    text = "jo" + "".join(parts) + "example.com"
+    assert _MAYBE_DISGUISED.search(text) or not _DISGUISED.search(text)
+
+
 def test_prose_is_left_alone():
+    assert not any(find_spans("It is available at example.com, in version 1 . 2 or 10 dot 5.")[1].values())
     assert not any(find_spans("We met at noon. The dot is on the map, at one two places.")[1].values())
 
 
