@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +15,12 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 _ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 _ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: (licence, text): full texts of short public licences, and the notices that name longer ones.
+#: (licence, text): full texts of short public licences, and the notices that name longer ones,
+#: whose full texts are the files of the folder licence_texts.
 KNOWN_LICENCES = [
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
+    ("MIT", "The MIT License (MIT)\n" + _MIT),
     ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_WARRANTY}"),
     ("0BSD", f"{_ISC_GRANT}.\n{_ISC_WARRANTY}"),
     ("MIT", "Released under the MIT License."),
@@ -40,9 +46,10 @@ SAME_SPELLINGS = [
     ("programme", "program"),
     ("v2 0", "version 2 0"),
     ("v3", "version 3"),
+    ("https", "http"),
 ]
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)\s*(\(c\)|©|[0-9]).*$"
+_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*((copyright|\(c\)|©)\s*(\(c\)|©|[0-9]).*|all rights reserved\W*)$"
 
 
 def canonical(text: Column) -> Column:
@@ -58,8 +65,25 @@ def _digest(canonical_text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical_text, r"\s+", " ")), 256)
 
 
+def full_texts() -> Iterator[tuple[str, str]]:
+    """(licence, text) of the complete licence files, in the forms that are in use.
+
+    The appendix on how to apply a licence is often left out, and BSD licences
+    come with or without a title and numbers before their conditions.
+    """
+    for file in files(__package__).joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt").partition("_")[0], file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = {text, terms + end, terms}
+        if name.startswith("BSD"):
+            forms |= {re.sub(r"(?m)^[0-9]\. ", "", form) for form in forms}
+            title = name.replace("BSD-", "BSD ") + " License\n"
+            forms |= {heading + form for heading in (title, "The " + title, "BSD License\n") for form in forms}
+        yield from ((name, form) for form in sorted(forms))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+    return spark.createDataFrame([*KNOWN_LICENCES, *full_texts()], "licence string, text string")
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

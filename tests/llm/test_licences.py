@@ -1,4 +1,4 @@
-from aerostat.llm.licences import KNOWN_LICENCES, find_licences, known_licences
+from aerostat.llm.licences import KNOWN_LICENCES, find_licences, full_texts, known_licences
 from tests.llm.texts import prose, table, with_odd_rows
 
 
@@ -15,5 +15,15 @@ def test_whole_texts_in_other_spelling(spark):
     assert not {x for x in found if x[0] not in (0, 1, 2)}
 
 
+def test_complete_texts_of_long_licences(spark):
+    longest = {name: text for name, text in sorted(full_texts(), key=lambda x: len(x[1]))}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(longest)
+    names = sorted(longest)
+    texts = ["Copyright (c) 2020 Some Body\nAll rights reserved.\n\n" + longest[name].upper().replace("\n", "\n  ") for name in names]
+    texts += [longest["GPL-3.0"][:9000], longest["Apache-2.0"].partition("END OF TERMS")[0]]
+    found = {r.doc_id: r.licence for r in find_licences(table(spark, texts), known_licences(spark)).filter("unit = 'document'").collect()}
+    assert found == dict(enumerate(names)) | {len(names) + 1: "Apache-2.0"}
+
+
 def test_empty_table(spark):
     assert find_licences(table(spark, ["a"]).limit(0), known_licences(spark)).count() == 0
