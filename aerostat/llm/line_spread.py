@@ -22,22 +22,34 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))))
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """(key, keeper) of lines on at least ``min_sites`` sites; keeper is their smallest document id."""
+def _sites_needed(line: Column, min_sites: int, min_words: int) -> Column:
+    """On how many sites a line must stand to be boilerplate; null if it never is.
+
+    Short lines also recur by chance: with half of ``min_words`` words, a line
+    needs four times as many sites. Short lines without a letter, such as
+    closing brackets and rules, belong to the text around them.
+    """
+    n = F.regexp_count(line, F.lit(r"\S+"))
+    needed = F.ceil(min_sites * F.pow(min_words / F.greatest(F.least(n, F.lit(min_words)), F.lit(1)), F.lit(2))).cast("int")
+    return F.when((n >= min_words) | line.rlike(r"\p{L}"), needed)
+
+
+def boilerplate_lines(lines: DataFrame) -> DataFrame:
+    """(key, keeper) of lines on as many sites as they need; keeper is their smallest document id."""
     spread = saved(
         lines.groupBy("key")
-        .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc").alias("keeper"))
-        .filter(F.col("sites") >= min_sites * (1 - TRUSTED_ERRORS * SKETCH_ERROR)),
+        .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc").alias("keeper"), F.max("needed").alias("needed"))
+        .filter(F.col("sites") >= F.col("needed") * (1 - TRUSTED_ERRORS * SKETCH_ERROR)),
         "line-spread",
     )
-    sure = F.col("sites") > min_sites * (1 + TRUSTED_ERRORS * SKETCH_ERROR)
+    sure = F.col("sites") > F.col("needed") * (1 + TRUSTED_ERRORS * SKETCH_ERROR)
     exact = (
         lines.join(spread.filter(~sure).select("key"), "key", "left_semi")
         .groupBy("key", "site")
-        .agg(F.min("doc").alias("doc"))
+        .agg(F.min("doc").alias("doc"), F.max("needed").alias("needed"))
         .groupBy("key")
-        .agg(F.count("*").alias("sites"), F.min("doc").alias("keeper"))
-        .filter(F.col("sites") >= min_sites)
+        .agg(F.count("*").alias("sites"), F.min("doc").alias("keeper"), F.max("needed").alias("needed"))
+        .filter(F.col("sites") >= F.col("needed"))
     )
     return spread.filter(sure).select("key", "keeper").unionByName(exact.select("key", "keeper"))
 
@@ -54,7 +66,8 @@ def remove_boilerplate(
     """``docs`` with boilerplate lines cut from its text, and the number of lines cut.
 
     A line counts by its words without regard to case and spacing. Lines of
-    fewer than ``min_words`` words stay. One copy of every boilerplate line
+    fewer than ``min_words`` words must be on more than ``min_sites`` sites,
+    the more the shorter they are. One copy of every boilerplate line
     stays too, in the document with the smallest id, so that no text is lost
     from the corpus. A null site is a site of its own. A null text stays null.
     Rows without an id keep their text, and rows sharing an id count as one
@@ -63,20 +76,19 @@ def remove_boilerplate(
     split = lambda text: F.split(text, "\n", -1)
     lines = saved(
         docs.select(F.col(id_col).alias("doc"), F.xxhash64(site_col).alias("site"), F.explode(split(F.col(text_col))).alias("line"))
-        .filter(F.regexp_count("line", F.lit(r"\S+")) >= min_words)
-        .select("doc", "site", _line_key(F.col("line")).alias("key")),
+        .select("doc", "site", _line_key(F.col("line")).alias("key"), _sites_needed(F.col("line"), min_sites, min_words).alias("needed"))
+        .filter(F.col("needed").isNotNull()),
         "lines",
     )
     cut = (
-        lines.join(boilerplate_lines(lines, min_sites), "key")
+        lines.join(boilerplate_lines(lines), "key")
         .filter(F.col("doc") != F.col("keeper"))
         .groupBy("doc")
         .agg(F.collect_set("key").alias("keys"))
     )
     keys, doc, removed = (free_name(docs, x) for x in ("cut_keys", "cut_doc", removed_col))
     joined = docs.join(cut.select(F.col("doc").alias(doc), F.col("keys").alias(keys)), F.col(id_col) == F.col(doc), "left")
-    long_enough = lambda line: F.regexp_count(line, F.lit(r"\S+")) >= min_words
-    kept = F.filter(split(F.col(text_col)), lambda line: ~(F.array_contains(keys, _line_key(line)) & long_enough(line)))
+    kept = F.filter(split(F.col(text_col)), lambda line: ~F.array_contains(keys, _line_key(line)))
     text = F.when(F.col(keys).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     n_removed = F.when(F.col(keys).isNull(), F.lit(0)).otherwise(F.size(split(F.col(text_col))) - F.size(kept))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]

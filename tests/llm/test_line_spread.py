@@ -16,6 +16,13 @@ def test_lines_on_many_sites_go_but_for_one_copy(spark):
     assert remove_boilerplate(docs).count() == docs.count()
 
 
+def test_short_lines_need_more_sites(spark):
+    texts = [f"{prose(k, 8)}\n}}\nMain-menu" + ("\nAll rights reserved.\nLes." if k < 20 else "") for k in range(165)]
+    out = {r.doc_id: r.text.split("\n")[1:] for r in remove_boilerplate(table(spark, texts, sources=[f"s{k}" for k in range(165)])).collect()}
+    assert out[0] == ["}", "Main-menu", "All rights reserved.", "Les."]
+    assert all(out[k] == (["}", "Les."] if k < 20 else ["}"]) for k in range(1, 165))
+
+
 def test_one_busy_site_is_no_spread(spark):
     docs = table(spark, ["the very same line again"] * 50, sources=["one"])
     assert {r.n_removed for r in remove_boilerplate(docs).collect()} == {0}
