@@ -30,9 +30,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SENTENCE_ENDS = np.frombuffer(b".!?:|\"'", dtype=np.uint8)
 
 
-def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(template word, its value or 0 for a literal, row) for the words of a text column."""
+def template(column: pa.Array, as_is: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(template word, its value or 0 for a literal, row) for the words of a text column; ``as_is``, all are literals."""
     w = words(*text_bytes(column), strip=PUNCTUATION)
+    if as_is:
+        return w.hashes, np.zeros_like(w.hashes), w.document
     number = (w.first >= 48) & (w.first <= 57)
     same_row = np.zeros(len(w.hashes), dtype=bool)
     same_row[1:] = w.document[1:] == w.document[:-1]
@@ -47,11 +49,12 @@ def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, w.hashes)[keep], value[keep], w.document[keep]
 
 
-def _windows(column: pa.Array, lengths: list[int], min_literal: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """(hash, start, row of the starts) of all windows of each length that have enough literal words."""
-    word, value, row = template(column)
-    literal = np.concatenate([[0], np.cumsum(value == 0)])
+def _windows(column: pa.Array, lengths: list[int], window: int, min_literal: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
+    """(hash, start, row, value, length) of all windows of each length that have enough literal words; those shorter than ``window`` are of words as they are."""
+    forms = {as_is: template(column, as_is) for as_is in {n < window for n in lengths}}
     for n in lengths:
+        word, value, row = forms[n < window]
+        literal = np.concatenate([[0], np.cumsum(value == 0)])
         if len(word) < n:
             continue
         count = len(word) - n + 1
@@ -65,7 +68,7 @@ def _windows(column: pa.Array, lengths: list[int], min_literal: float) -> Iterat
 _SCHEMA = "id long, length int, position long, hash long, slots array<long>"
 
 
-def template_windows(texts: DataFrame, id_col: str, text_col: str, lengths: list[int], min_literal: float, mask: np.ndarray | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, id_col: str, text_col: str, lengths: list[int], window: int, min_literal: float, mask: np.ndarray | None = None) -> DataFrame:
     """One row per template window; with ``mask``, only those whose hash may be in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +76,7 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, lengths: list
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
                 ids = batch.column(0)
-                for hashes, start, row, value, n in _windows(batch.column(1), lengths, min_literal):
+                for hashes, start, row, value, n in _windows(batch.column(1), lengths, window, min_literal):
                     if mask is not None:
                         start = start[in_mask(mask, hashes[start])]
                     first = np.searchsorted(row, row[start])
@@ -92,11 +95,16 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, lengths: list
     return texts.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, _SCHEMA)
 
 
-def _template_lengths(items: DataFrame, window: int) -> DataFrame:
+def _window_lengths(items: DataFrame, window: int, min_literal: float) -> DataFrame:
+    """(id, length) of the windows that each item is cut into: less than ``window`` for one to be found word for word, 0 for one that is mostly placeholders."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.bincount(template(batch.column(1))[2], minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.minimum(counts, window).astype(np.int32))], names=["id", "length"])
+            _, value, row = template(batch.column(1))
+            n, literal = (np.bincount(x, minlength=batch.num_rows) for x in (row, row[value == 0]))
+            as_is = np.bincount(template(batch.column(1), as_is=True)[2], minlength=batch.num_rows)
+            length = np.select([n >= window, literal >= min_literal * n], [window, np.minimum(as_is, window - 1)], 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(length.astype(np.int32))], names=["id", "length"])
 
     return items.mapInArrow(run, "id long, length int")
 
@@ -132,7 +140,8 @@ def contaminated(
     best one is reported. ``coverage`` is the share of the item's windows found
     in it, ``agreement`` the share of placeholder values that correspond one to
     one, ``exact`` whether all values are the item's own. Items shorter than a
-    window are matched whole. At least ``min_literal`` of a window's words must
+    window are only found word for word, as too little of them is left without
+    their values. At least ``min_literal`` of a window's words must
     be literal, so bare placeholders match nothing. Items with equal text are
     reported under their smallest id. Null or empty texts, and rows without an
     id, are never reported; documents sharing an id count as one.
@@ -143,22 +152,22 @@ def contaminated(
         .agg(F.min(item_id_col).cast("long").alias("id"))
         .select("id", "text")
     )
-    lengths = sorted({r[0] for r in _template_lengths(items, window).select("length").distinct().collect()} - {0})
-    short = F.col("length") == window
-    counted = _template_lengths(items, window).withColumnsRenamed({"id": "owner", "length": "own_length"})
-    wanted = template_windows(items, "id", "text", lengths, min_literal)
+    lengths = sorted({r[0] for r in _window_lengths(items, window, min_literal).select("length").distinct().collect()} - {0})
+    needed = F.when(F.col("length") < window, 1.0).otherwise(min_coverage).alias("needed")
+    counted = _window_lengths(items, window, min_literal).withColumnsRenamed({"id": "owner", "length": "own_length"})
+    wanted = template_windows(items, "id", "text", lengths, window, min_literal)
     wanted = saved(wanted.join(counted, (F.col("id") == F.col("owner")) & (F.col("length") == F.col("own_length"))).drop("owner", "own_length"), "item-windows")
     of_item = wanted.groupBy("id").agg(F.countDistinct("hash").alias("windows"), F.max(F.col("position") + F.col("length")).alias("reach"))
-    found = template_windows(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, lengths, min_literal, membership_mask(wanted.select("hash")))
-    i = wanted.join(of_item, "id").select(F.col("id").alias("item"), "hash", F.col("slots").alias("item_slots"), F.col("position").alias("item_position"), "windows", "reach")
+    found = template_windows(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, lengths, window, min_literal, membership_mask(wanted.select("hash")))
+    i = wanted.join(of_item, "id").select(F.col("id").alias("item"), "hash", F.col("slots").alias("item_slots"), F.col("position").alias("item_position"), "windows", "reach", needed)
     offset = (F.col("position") - F.col("item_position")).alias("offset")
-    pairs = saved(found.join(i, "hash").select("id", "item", "hash", "slots", "item_slots", offset, "windows", "reach"), "template-matches")
+    pairs = saved(found.join(i, "hash").select("id", "item", "hash", "slots", "item_slots", offset, "windows", "reach", "needed"), "template-matches")
     pairs = pairs.withColumn("passage", F.explode(_passages(F.col("offset"), F.col("reach"))))
     passage = ["id", "item", "passage"]
     covered = (
         pairs.groupBy(passage)
-        .agg((F.countDistinct("hash") / F.max("windows")).alias("coverage"))
-        .filter(F.col("coverage") >= min_coverage)
+        .agg((F.countDistinct("hash") / F.max("windows")).alias("coverage"), F.max("needed").alias("needed"))
+        .filter(F.col("coverage") >= F.col("needed"))
     )
     votes = (
         pairs.select(*passage, F.inline(F.arrays_zip("item_slots", "slots")))

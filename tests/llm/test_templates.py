@@ -24,6 +24,13 @@ def test_several_versions_of_a_question_in_one_document(spark):
     assert out[0].exact and out[0].coverage == 1 and not out[1].exact and not out[2].exact
 
 
+def test_short_questions_are_found_word_for_word_only(spark):
+    texts = ["We asked who wrote Macbeth and when.", "Quiz : Who wrote Hamlet ? Shakespeare", "who wrote Harry Potter", "who wrote Harry Lime", "5 and 6"]
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Who wrote Harry Potter?"), (3, "5 + 6"), (4, "Who Met The Man With The Golden Gun In Rome")], "item_id long, text string")
+    texts.append("Once asked : who met the man with the golden gun in Rome ?")
+    assert {(r.doc_id, r.item_id) for r in contaminated(table(spark, texts), items).collect()} == {(1, 1), (2, 2), (5, 4)}
+
+
 def test_empty_tables(spark):
     docs, items = table(spark, [QUESTION]), spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert contaminated(docs.limit(0), items).count() == 0
