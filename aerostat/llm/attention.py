@@ -27,9 +27,11 @@ from aerostat.llm.words import text_bytes, words
 HALF = 16
 #: Size of vectors, most frequent subwords with a vector of their own, and with an output of their own.
 WIDTH, INPUTS, OUTPUTS = 16, 1024, 96
-#: Outputs for the other subwords, by the kind of text that they are typical of; one more is for those not sampled.
+#: Outputs for the other subwords, by the kind of text that they are typical of; one more is for those that no text has.
 TOPICS = 12
-#: Bounds: documents to train on, windows of them, and words whose counts every task holds.
+#: Parts of the texts that the model learns from one after the other, each from the mean of the tasks before.
+ROUNDS = 2
+#: Bounds: documents that the first model learns from, windows of them, and words whose counts every task holds.
 TRAINING_DOCUMENTS, TRAINING_WINDOWS, HELD_WORDS = 1000, 12_000, 1 << 19
 _END = np.uint64(0)  # stands for the end of a text among word hashes
 _MASK = np.where(np.arange(2 * HALF)[None, :] <= HALF + np.arange(HALF)[:, None], 0, -1e9).astype(np.float32)
@@ -59,21 +61,23 @@ def forward(m: Attention, seen: np.ndarray) -> tuple[np.ndarray, ...]:
     return _softmax(h @ m.out + m.bias), e, q, k, v, a, h
 
 
-def train(seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, epochs: int = 6, rate: float = 0.01, seed: int = 1) -> Attention:
-    """Fit the model by Adam; ``wanted`` are the outputs to predict where ``real`` holds."""
-    rng = np.random.default_rng(seed)
-    shapes = [(INPUTS + 2, WIDTH), (2 * HALF, WIDTH), *[(WIDTH, WIDTH)] * 3, (WIDTH, OUTPUTS + TOPICS + 1), (OUTPUTS + TOPICS + 1,)]
-    m = Attention(*(rng.normal(0, 0.1, s).astype(np.float32) for s in shapes))
-    first, second, step = [np.zeros_like(x) for x in m], [np.zeros_like(x) for x in m], 0
-    flat = lambda x: x.reshape(-1, x.shape[-1])
-    for _ in range(epochs):
-        order = rng.permutation(len(seen))
+class Learner:
+    """A model with the running means that Adam keeps of its slopes."""
+
+    def __init__(self, model: Attention, seed: int = 1) -> None:
+        self.model, self.step, self._rng = Attention(*(x.copy() for x in model)), 0, np.random.default_rng(seed)
+        self._first, self._second = ([np.zeros_like(x) for x in model] for _ in range(2))
+
+    def learn(self, seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, rate: float) -> None:
+        """Go through the windows once; ``wanted`` are the outputs to predict where ``real`` holds."""
+        m, flat = self.model, lambda x: x.reshape(-1, x.shape[-1])
+        order = self._rng.permutation(len(seen))
         for at in range(0, len(order), 128):
             rows = order[at : at + 128]
             p, e, q, k, v, a, h = forward(m, seen[rows])
             d = p.copy()
             np.put_along_axis(d, wanted[rows][..., None], np.take_along_axis(d, wanted[rows][..., None], 2) - 1, 2)
-            d *= real[rows][..., None] / max(1, real[rows].sum())
+            d *= real[rows][..., None] / np.float32(max(1, real[rows].sum()))
             dh = d @ m.out.T
             da = dh @ v.transpose(0, 2, 1)
             ds = a * (da - (da * a).sum(axis=-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
@@ -83,33 +87,48 @@ def train(seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, epochs: int =
             embed = np.zeros_like(m.embed)
             np.add.at(embed, seen[rows], de)
             slopes = (embed, de.sum(0), flat(e[:, HALF:]).T @ flat(dq), flat(e).T @ flat(dk), flat(e).T @ flat(dv), flat(h).T @ flat(d), d.sum((0, 1)))
-            step += 1
-            for value, g, mean, square in zip(m, slopes, first, second, strict=True):
+            self.step += 1
+            for value, g, mean, square in zip(m, slopes, self._first, self._second, strict=True):
                 mean += 0.1 * (g - mean)
                 square += 0.001 * (g * g - square)
-                value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return m
+                value -= rate * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.999**self.step)) + 1e-8)
 
 
-def topic_outputs(seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, size: int, steps: int = 20, seed: int = 3) -> np.ndarray:
-    """The output of each of ``size`` subwords, given by rank.
+def train(seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, epochs: int = 6, rate: float = 0.01, seed: int = 1) -> Attention:
+    """A first model, from a sample of the windows."""
+    rng = np.random.default_rng(seed)
+    shapes = [(INPUTS + 2, WIDTH), (2 * HALF, WIDTH), *[(WIDTH, WIDTH)] * 3, (WIDTH, OUTPUTS + TOPICS + 1), (OUTPUTS + TOPICS + 1,)]
+    learner = Learner(Attention(*(rng.normal(0, 0.1, s).astype(np.float32) for s in shapes)), seed)
+    for _ in range(epochs):
+        learner.learn(seen, wanted, real, rate)
+    return learner.model
 
-    Windows are grouped by their frequent subwords (k-means on the unit
-    sphere), which mostly tells languages and genres apart. A subword without
-    an output of its own gets that of the group it is most typical of.
-    """
-    use = np.stack([np.bincount(w[w < OUTPUTS], minlength=OUTPUTS) for w in seen]) ** 0.5
-    use /= np.maximum(np.linalg.norm(use, axis=1, keepdims=True), 1)
+
+def _use(seen: np.ndarray) -> np.ndarray:
+    """How much each window uses the frequent subwords, as unit vectors."""
+    place = np.arange(len(seen))[:, None] * OUTPUTS + seen
+    use = np.bincount(place[seen < OUTPUTS], minlength=len(seen) * OUTPUTS).reshape(-1, OUTPUTS) ** 0.5
+    return use / np.maximum(np.linalg.norm(use, axis=1, keepdims=True), 1)
+
+
+def _centres(sums: np.ndarray) -> np.ndarray:
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+
+
+def first_topics(seen: np.ndarray, steps: int = 20, seed: int = 3) -> np.ndarray:
+    """Centres of groups of windows that use the same frequent subwords, which mostly tells languages and genres apart (k-means on the unit sphere)."""
+    use = _use(seen)
     centres = use[np.random.default_rng(seed).integers(len(use), size=TOPICS)]
     for _ in range(steps):
-        topic = (use @ centres.T).argmax(axis=1)
-        centres = np.stack([use[topic == k].sum(axis=0) for k in range(TOPICS)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    counts = np.zeros((TOPICS, size))
-    np.add.at(counts, (np.repeat(topic, HALF), wanted.ravel()), real.ravel())
+        centres = _centres(np.eye(TOPICS)[(use @ centres.T).argmax(axis=1)].T @ use)
+    return centres
+
+
+def topic_outputs(counts: np.ndarray) -> np.ndarray:
+    """The output of each subword, given by rank, from its counts by topic: one of its own, or that of the topic it is most typical of."""
     best = (counts / (counts.sum(axis=1, keepdims=True) + 1)).argmax(axis=0)
     out = OUTPUTS + np.where(counts.sum(axis=0) > 0, best, TOPICS)
-    out[:OUTPUTS] = np.arange(OUTPUTS)[:size]
+    out[:OUTPUTS] = np.arange(OUTPUTS)[: len(out)]
     return out
 
 
@@ -268,11 +287,62 @@ def _sampled_windows(path: str, rank: np.ndarray):
     return run
 
 
+def _all_windows(batches: Iterator[pa.RecordBatch], path: str, rank: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(seen, rank of the subwords to predict, real) for some texts at a time."""
+    subwords = Subwords(path)
+    for whole in batches:
+        for k in range(0, whole.num_rows, 256):
+            t = _tokens(whole.column(0).slice(k, 256), subwords)
+            seen, at, real = _windows(np.minimum(rank, INPUTS)[t.ids], np.repeat(t.row, t.size), INPUTS + 1)
+            yield seen, rank[t.ids][at], real
+
+
+def topic_counts(texts: DataFrame, path: str, rank: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(centres of the topics, counts of subwords by topic) over all texts, whose windows join the nearest of the given centres."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((TOPICS, OUTPUTS + len(rank)))
+        for seen, wanted, real in _all_windows(batches, path, rank):
+            use = _use(seen)
+            topic = (use @ centres.T).argmax(axis=1)
+            sums[:, :OUTPUTS] += np.eye(TOPICS)[topic].T @ use
+            sums[:, OUTPUTS:] += np.bincount((topic[:, None] * len(rank) + wanted)[real], minlength=TOPICS * len(rank)).reshape(TOPICS, -1)
+        topic, key = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(topic.astype(np.int32)), pa.array(key.astype(np.int32)), pa.array(sums[topic, key])], names=["topic", "key", "n"])
+
+    rows = texts.mapInArrow(run, "topic int, key int, n double").groupBy("topic", "key").agg(F.sum("n").alias("n")).toPandas()
+    sums = np.zeros((TOPICS, OUTPUTS + len(rank)))
+    sums[rows["topic"], rows["key"]] = rows["n"]
+    return _centres(sums[:, :OUTPUTS]), sums[:, OUTPUTS:]
+
+
+def trained_on_all(texts: DataFrame, path: str, rank: np.ndarray, by_rank: np.ndarray, model: Attention, rate: float = 0.002) -> Attention:
+    """The model after every task has trained a copy on all windows of its texts; copies count by their windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, n = Learner(model), 0
+        for seen, wanted, real in _all_windows(batches, path, rank):
+            learner.learn(seen, by_rank[wanted], real.astype(np.float32), rate)
+            n += len(seen)
+        if n:
+            weights = np.concatenate([x.ravel() for x in learner.model]).astype(np.float64)
+            columns = [np.arange(len(weights), dtype=np.int32), weights * n, np.full(len(weights), n)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["place", "weight", "n"])
+
+    rows = texts.mapInArrow(run, "place int, weight double, n long").groupBy("place").agg((F.sum("weight") / F.sum("n")).alias("weight")).toPandas()
+    if rows.empty:
+        return model
+    weights = rows.sort_values("place")["weight"].to_numpy(dtype=np.float32)
+    parts = np.split(weights, np.cumsum([x.size for x in model])[:-1])
+    return Attention(*(part.reshape(x.shape) for part, x in zip(parts, model, strict=True)))
+
+
 def score_texts(docs: DataFrame, held_out: Column, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
     Tokens are words in lower case and one end per text; null counts as empty.
-    The model and all counts come from the texts that are not held out.
+    The model and all counts come from all texts that are not held out: a first
+    model learns from a sample, and every task then trains it on its own texts.
     ``base_score`` is the add-one unigram model, ``score`` the attention
     model, both log10 probabilities of the whole text. Repeated rows and rows
     without an id are scored like any other; a null ``held_out`` counts as false.
@@ -299,8 +369,13 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_file: str, id_col:
     packed = sample.mapInArrow(_sampled_windows(path, rank), "window binary").toPandas()["window"].sort_values()
     rows = np.frombuffer(b"".join(packed), dtype=np.int32).reshape(-1, 4 * HALF).astype(np.int64)
     seen, wanted, real = rows[:, : 2 * HALF], rows[:, 2 * HALF : 3 * HALF], rows[:, 3 * HALF :].astype(np.float32)
-    by_rank = topic_outputs(seen, wanted, real, len(rank)) if len(rows) else np.minimum(np.arange(len(rank)), OUTPUTS)
+    by_rank, texts = np.minimum(np.arange(len(rank)), OUTPUTS), known.select("text")
+    if len(rows):
+        centres, _ = topic_counts(texts, path, rank, first_topics(seen))
+        by_rank = topic_outputs(topic_counts(texts, path, rank, centres)[1])
     model, output = train(seen, by_rank[wanted], real), by_rank[rank]
+    for part in range(ROUNDS):
+        model = trained_on_all(texts.filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part), path, rank, by_rank, model)
     log_inner = np.log(inner / np.bincount(output, inner)[output])
     log_share = np.log(np.maximum(np.bincount(output, opening, minlength=OUTPUTS + TOPICS + 1), 0.5) / max(opening.sum(), 1))
 

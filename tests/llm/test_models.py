@@ -42,3 +42,18 @@ def test_language_model_scores(spark):
     unseen = [r for r in rows if r.held_out]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert attention.score_texts(docs.limit(0), held, path).count() == 0
+
+
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    """Few texts are in the sample; the others are in a script that it lacks."""
+    monkeypatch.setattr(attention, "TRAINING_DOCUMENTS", 1)
+    learners = []
+    original = attention.trained_on_all
+    monkeypatch.setattr(attention, "trained_on_all", lambda *a: learners.append((a, original(*a))) or learners[-1][1])
+    docs = table(spark, [prose(k, 60) if k % 2 else "кот сидел на окне и смотрел на улицу " * 6 for k in range(40)])
+    attention.score_texts(docs, F.lit(False), f"{TOKENIZERS}/word_bpe_49k.json").count()
+    assert sum(a[0].count() for a, _ in learners) == 40
+    assert all(np.abs(after.embed - a[4].embed).max() > 0 for a, after in learners)
+    _, _, rank, by_rank, _ = learners[0][0]
+    seen = {i for r in docs.collect() for w in WORD.findall(r.text) for i in attention._tokenizer(f"{TOKENIZERS}/word_bpe_49k.json").encode(w, add_special_tokens=False).ids}
+    assert not {int(by_rank[rank[i]]) for i in seen} & {attention.OUTPUTS + attention.TOPICS}
