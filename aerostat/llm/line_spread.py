@@ -7,6 +7,8 @@ threshold are counted exactly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def _sites_needed(line: Column, min_sites: int, min_words: int) -> Column:
     needs four times as many sites. Short lines without a letter, such as
     closing brackets and rules, belong to the text around them.
     """
-    n = F.regexp_count(line, F.lit(r"\S+"))
-    needed = F.ceil(min_sites * F.pow(min_words / F.greatest(F.least(n, F.lit(min_words)), F.lit(1)), F.lit(2))).cast("int")
-    return F.when((n >= min_words) | line.rlike(r"\p{L}"), needed)
+    n = F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(min_words))
+    by_words = lambda sites: F.get(F.array(*(F.lit(x).cast("int") for x in sites)), n)
+    short = [math.ceil(min_sites * (min_words / k) ** 2) for k in range(1, min_words)]
+    return F.when(line.rlike(r"\p{L}"), by_words([None, *short, min_sites])).otherwise(by_words([None] * min_words + [min_sites]))
 
 
 def boilerplate_lines(lines: DataFrame) -> DataFrame:
@@ -76,10 +79,9 @@ def remove_boilerplate(
     split = lambda text: F.split(text, "\n", -1)
     lines = saved(
         docs.select(F.col(id_col).alias("doc"), F.xxhash64(site_col).alias("site"), F.explode(split(F.col(text_col))).alias("line"))
-        .select("doc", "site", _line_key(F.col("line")).alias("key"), _sites_needed(F.col("line"), min_sites, min_words).alias("needed"))
-        .filter(F.col("needed").isNotNull()),
+        .select("doc", "site", _line_key(F.col("line")).alias("key"), _sites_needed(F.col("line"), min_sites, min_words).alias("needed")),
         "lines",
-    )
+    ).filter(F.col("needed").isNotNull())
     cut = (
         lines.join(boilerplate_lines(lines), "key")
         .filter(F.col("doc") != F.col("keeper"))
