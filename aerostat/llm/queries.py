@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.llm import attention, licences, line_spread, mixing, near_duplicates, personal_data, quality, repeats, templates
+from aerostat.llm.runs import with_runs
 
 #: Words are runs of anything but the six ASCII space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,3 +81,23 @@ def language_model_scores(spark: SparkSession, tables_dir: str, tokenizer_file:
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     return repeats.remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every text: their number, the one that repeats most often, and digests of all runs and of the text without them.
+
+    The strongest run has the greatest length in periods; of equal ones the
+    first counts, then the one with the shorter period.
+    """
+    found = docs.select("doc_id", with_runs("text").alias("found")).select("doc_id", "found.*")
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"), -r["start"], -r["period"], r.alias("run")))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    best = found.withColumn("best", F.array_max(ranked)["run"])
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
