@@ -52,7 +52,7 @@ def test_runs_of_texts(spark):
 
 def test_strongest_run(spark):
     out = {r.doc_id: r for r in word_runs(table(spark, ["a b a b a b a b c c c c c c x", None, "d d d d d d x e e e e e e"])).collect()}
-    assert (out[0].n_runs, out[0].start, out[0].length, out[0].period, out[0].exponent_milli) == (2, 9, 6, 1, 6000)
+    assert (out[0].n_runs, out[0].start, out[0].length, out[0].period, out[0].exponent_milli) == (2, 8, 6, 1, 6000)
     assert out[1].n_runs == 0 and out[1].start is None and out[1].exponent_milli is None
     assert (out[2].n_runs, out[2].start) == (2, 0)
     assert word_runs(table(spark, [])).count() == 0
