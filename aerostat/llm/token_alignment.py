@@ -17,6 +17,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -184,10 +185,10 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
         task = TaskContext.get().partitionId() << 32
         for k, part in enumerate(_blocks(batches)):
             links = link_tokens(part.column("text").to_pylist(), byte_file, piece_file)
-            pairs, pair, times = np.unique((links.a << 32) | links.b, return_inverse=True, return_counts=True)
-            order = np.argsort(-times, kind="stable")
+            pair, pairs = pd.factorize((links.a << 32) | links.b)
+            order = np.argsort(-np.bincount(pair, minlength=len(pairs)), kind="stable")
             number = np.argsort(order)[pair]
-            once = np.unique(links.text * len(pairs) + number) % max(len(pairs), 1)
+            once = pd.unique(links.text * len(pairs) + number) % max(len(pairs), 1)
             documents = np.bincount(once, minlength=len(pairs))
             offsets = np.searchsorted(links.text, np.arange(len(part) + 1))
             codes = 4 * number + 2 * links.new_a + links.new_b
