@@ -9,11 +9,12 @@ flights is pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostat.functions.jsonfmt import json_decimal, json_string, labelled_json
 from aerostat.functions.numeric import delay_or_zero, ratio, round2
+from aerostat.operators import state
 from aerostat.schemas import LANDED_VIEW, MEAN_DELAY_LABEL
 
 
@@ -93,3 +94,29 @@ def mean_delay_report(landed: DataFrame, label: str = MEAN_DELAY_LABEL) -> DataF
     s = delay_summary(landed)
     mean = round2(ratio("total", "flights"))
     return s.select(mean.alias("mean_delay")).select("mean_delay", labelled_json("mean_delay", label).alias("json"))
+
+
+def airport_delay_changes(records: DataFrame) -> DataFrame:
+    """After each poll, the airports whose number of landed flights or total
+    delay differs from before it, with their new values.
+
+    Every record takes what its flight counted before from the flight's old
+    airport and adds what it counts now to the new one. These moves are summed
+    per poll and airport first, so an airport's running totals go over polls,
+    not records.
+    """
+    fields = ["dep_icao", "dep_delayed"]
+    seen = state.prior_writes(records.where(F.col("status") == F.lit("landed")), fields)
+    old = {f: F.col(f"prior_{f}")["v"] for f in fields}
+    new = {f: F.when(F.col(state.has_col(f)), F.col(f)).otherwise(old[f]) for f in fields}
+    known = F.col("prior_seq").isNotNull().cast("bigint")
+    moves = F.array(*[
+        F.struct(values["dep_icao"].alias("dep_icao"), n.alias("n"), (n * delay_or_zero(values["dep_delayed"])).alias("delay"))
+        for values, n in ((new, F.lit(1).cast("bigint")), (old, -known))
+    ])
+    changes = seen.select("poll_id", F.inline(moves)).groupBy("poll_id", "dep_icao").agg(F.sum("n").alias("n"), F.sum("delay").alias("delay"))
+    so_far = Window.partitionBy("dep_icao").orderBy("poll_id")
+    totals = changes.where((F.col("n") != 0) | (F.col("delay") != 0)).select(
+        "poll_id", "dep_icao", F.sum("n").over(so_far).alias("flights"), F.sum("delay").over(so_far).alias("total_delay")
+    )
+    return totals.select("*", round2(ratio("total_delay", "flights")).alias("mean_delay"))

@@ -5,16 +5,22 @@ and becomes current only once complete (``_SUCCESS``), so readers never see a
 table being overwritten, a stopped job restarts from the last complete
 version, and a retried write goes to a fresh directory instead of replacing
 files of an earlier attempt.
+
+:func:`expire` removes old versions. It spares those that a job is reading
+(:func:`reading`), and touches only versions that this process wrote.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v-"
+_READERS = "readers"
+_written: set[str] = set()  # folder names of the versions this process wrote
 
 
 def _jpath(spark: SparkSession, *parts):
@@ -79,6 +85,7 @@ def write_version(df: DataFrame, root: str, number: int, partition_by: list[str]
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    _written.add(path.rpartition("/")[2])
     return path
 
 
@@ -86,3 +93,49 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     """Mark a folder written by other means (a saved model) as complete."""
     fs, p = _fs(spark, path)
     fs.create(_jpath(spark, p, "_SUCCESS"), True).close()
+
+
+@contextmanager
+def reading(spark: SparkSession, root: str, number: int | None = None) -> Iterator[str]:
+    """The path of a version, by default the newest, which stays until the block ends.
+
+    A file under ``readers`` marks it. The mark of a reader that dies stays,
+    and with it the version, until someone removes it.
+    """
+    fs, _ = _fs(spark, root)
+    while True:
+        found = dict(complete_versions(spark, root))
+        wanted = max(found, default=None) if number is None else number
+        if wanted not in found:
+            raise FileNotFoundError(f"no complete version {'' if wanted is None else wanted} under {root}")
+        mark = _jpath(spark, f"{root.rstrip('/')}/{_READERS}/{wanted}.{uuid.uuid4().hex}")
+        fs.create(mark, False).close()
+        try:
+            if fs.exists(_jpath(spark, found[wanted], "_SUCCESS")):  # else it went before it was marked
+                yield found[wanted]
+                return
+        finally:
+            fs.delete(mark, False)
+
+
+def in_use(spark: SparkSession, root: str) -> set[int]:
+    """Numbers of the versions that are being read."""
+    fs, marks = _fs(spark, f"{root.rstrip('/')}/{_READERS}")
+    return {int(m.getPath().getName().split(".")[0]) for m in fs.listStatus(marks)} if fs.exists(marks) else set()
+
+
+def expire(spark: SparkSession, root: str, keep: int) -> list[int]:
+    """Remove all versions but the newest ``keep`` and those being read; returns the removed numbers.
+
+    Versions of earlier runs stay: whoever runs the job decides about them.
+    """
+    fs, _ = _fs(spark, root)
+    old = complete_versions(spark, root)[: -keep or None]
+    old = [(n, path) for n, path in old if path.rpartition("/")[2] in _written]
+    removed = []
+    for number, path in old:
+        if number not in in_use(spark, root):
+            fs.delete(_jpath(spark, path, "_SUCCESS"), False)  # no reader starts on it from here on
+            fs.delete(_jpath(spark, path), True)
+            removed.append(number)
+    return removed

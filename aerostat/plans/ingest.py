@@ -3,6 +3,9 @@ record-level views of what each upsert did."""
 
 from __future__ import annotations
 
+import datetime as dt
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,11 +135,17 @@ def ingest_polls(spark: SparkSession, records: DataFrame, state_root: str) -> st
 
 def ingest_in_steps(spark: SparkSession, records: DataFrame, state_root: str, steps: int) -> None:
     """Ingest all records in ``steps`` ranges of poll ids, one version each.
-    After a stop, the same call goes on behind the last complete version."""
+
+    After a stop, the same call goes on behind the last complete version. Polls
+    may have landed since and moved the ranges, so its first step also takes
+    all earlier polls again: merging a record twice changes nothing.
+    """
     lo, hi = _poll_range(records)
     width = (hi - lo) // steps + 1
-    for k in range(store.next_version(spark, state_root), steps):
-        ingest_polls(spark, records.where(F.col("poll_id").between(lo + k * width, lo + (k + 1) * width - 1)), state_root)
+    first = min(store.next_version(spark, state_root), steps - 1)
+    for k in range(first, steps):
+        start = lo if k == first else lo + k * width
+        ingest_polls(spark, records.where(F.col("poll_id").between(start, lo + (k + 1) * width - 1)), state_root)
 
 
 def stored_state(spark: SparkSession, state_root: str, metar: DataFrame | None) -> DataFrame:
@@ -150,9 +159,9 @@ def stored_state(spark: SparkSession, state_root: str, metar: DataFrame | None)
     return state.attach_first_weather(folded, state.station_weather(metar))
 
 
-def ingest_flight_state(spark: SparkSession, tables_dir: str, steps: int = 2) -> DataFrame:
-    """Upsert every schedule record into a new stored flight state, step by
-    step, with weather frozen at each active key's first record."""
+def ingest_flight_state(spark: SparkSession, tables_dir: str, steps: int = 1) -> DataFrame:
+    """Upsert every schedule record into a new stored flight state, at once or
+    in steps, with weather frozen at each active key's first record."""
     root = run_folder(spark, "flight_state")
     ingest_in_steps(spark, _schedule(spark, tables_dir), root, steps)
     return state.public_state(stored_state(spark, root, _metar(spark, tables_dir)))
@@ -186,3 +195,30 @@ def scan_stored_state(spark: SparkSession, state_root: str, status: str = "lande
     ``metar``, weather columns can be read too."""
     rows = stored_state(spark, state_root, metar)
     return rows.where(F.col(STATUS_FOLDER) == status_folder(F.lit(status))).select(*(columns or LANDED_VIEW))
+
+
+def expire_state_versions(spark: SparkSession, tables_dir: str, keep: int = 3, in_use: tuple[int, ...] = (1,)) -> DataFrame:
+    """Ingest the records day by day (UTC, by fetch time), one state version
+    each, and remove old versions after every day. The newest ``keep`` stay,
+    and those ``in_use``, which a reader holds from the start. One row per
+    version tells its size and whether it can still be read."""
+    obs = _schedule(spark, tables_dir)
+    root = run_folder(spark, "daily_state")
+    day = F.floor(F.unix_seconds("fetched_at") / 86400)
+    days = sorted(r[0] for r in obs.select(day.alias("day")).distinct().collect())
+    written = []
+    with ExitStack() as readers:
+        for number, day in enumerate(days, 1):
+            start, end = (F.timestamp_seconds(F.lit(86400 * d)) for d in (day, day + 1))
+            merged = state.fold_records(obs.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end)))
+            before = store.current_path(spark, root)
+            if before is not None:
+                merged = state.combine_states(spark.read.schema(merged.schema).parquet(before).unionByName(merged))
+            path = store.write_version(merged, root, number)
+            written.append((number, dt.date(1970, 1, 1) + dt.timedelta(days=day), spark.read.parquet(path).count()))
+            if number in in_use:
+                readers.enter_context(store.reading(spark, root, number))
+            store.expire(spark, root, keep)
+        left = {number for number, _ in store.complete_versions(spark, root)}
+    rows = [(*version, version[0] in left) for version in written]
+    return spark.createDataFrame(rows, "version bigint, batch_date date, state_rows bigint, readable boolean")

@@ -535,3 +535,43 @@ SELECT airline_icao, any_value(its[1]) AS airline_name, any_value(its[2]) AS cou
   {_MEAN} AS mean_delay
 FROM landed LEFT JOIN catalog ON airline_icao = icao_code
 GROUP BY airline_icao ORDER BY mean_delay DESC, airline_icao ASC NULLS LAST"""
+
+
+# -- changes, versions and stores ---------------------------------------------
+
+# The landed state after every poll, flight by flight, then per airport.
+AIRPORT_DELAY_CHANGES = f"""WITH {SCHEDULE_RECORDS},
+writes AS (
+  SELECT flight_icao, flight_number, poll_id, pos,
+    last_value(CASE WHEN list_contains(ks, 'dep_icao') THEN {{'v': dep_icao}} END IGNORE NULLS) OVER w AS dep,
+    last_value(CASE WHEN list_contains(ks, 'dep_delayed') THEN {{'v': dep_delayed}} END IGNORE NULLS) OVER w AS delay
+  FROM records WHERE status = 'landed'
+  WINDOW w AS (PARTITION BY flight_icao, flight_number ORDER BY poll_id, pos)
+),
+after_poll AS (
+  SELECT *, lead(poll_id) OVER (PARTITION BY flight_icao, flight_number ORDER BY poll_id) AS until
+  FROM (SELECT * FROM writes QUALIFY row_number() OVER (PARTITION BY flight_icao, flight_number, poll_id ORDER BY pos DESC) = 1)
+),
+steps AS (
+  SELECT dep.v AS dep_icao, poll_id, 1 AS n, coalesce(delay.v, 0) AS d FROM after_poll
+  UNION ALL SELECT dep.v, until, -1, -coalesce(delay.v, 0) FROM after_poll WHERE until IS NOT NULL
+),
+net AS (SELECT poll_id, dep_icao, sum(n) AS n, sum(d) AS d FROM steps GROUP BY ALL HAVING sum(n) <> 0 OR sum(d) <> 0),
+totals AS (
+  SELECT poll_id, dep_icao, CAST(sum(n) OVER w AS BIGINT) AS flights, CAST(sum(d) OVER w AS BIGINT) AS total_delay
+  FROM net WINDOW w AS (PARTITION BY dep_icao ORDER BY poll_id)
+)
+SELECT *, CASE WHEN flights <> 0 THEN {_round2("CAST(total_delay AS DOUBLE) / flights")} END AS mean_delay FROM totals"""
+
+EXPIRE_STATE_VERSIONS = """WITH days AS (SELECT DISTINCT CAST(fetched_at AS DATE) AS batch_date FROM schedule_obs),
+firsts AS (
+  SELECT min(CAST(fetched_at AS DATE)) AS first_date FROM schedule_obs GROUP BY flight_icao, flight_number, status
+),
+versions AS (SELECT row_number() OVER (ORDER BY batch_date) AS version, batch_date, count(*) OVER () AS n FROM days)
+SELECT version, batch_date, (SELECT count(*) FROM firsts WHERE first_date <= batch_date) AS state_rows,
+  version = 1 OR version > n - 3 AS readable
+FROM versions"""
+
+READ_STATE_FROM_STORES = f"""WITH {FLIGHT_STATE}
+SELECT store, flight_icao, airline_icao, dep_icao, arr_icao, duration, dep_delayed
+FROM landed, (VALUES ('json'), ('csv')) AS stores(store)"""

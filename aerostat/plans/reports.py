@@ -103,3 +103,8 @@ def scan_flight_state(
 
 def training_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active(spark, tables_dir).select(*TRAINING_VIEW)
+
+
+def airport_delay_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each poll changed in the airport delay report."""
+    return delays.airport_delay_changes(_schedule(spark, tables_dir))

@@ -99,7 +99,8 @@ def land_responses(requests: DataFrame, key: list[str], landing: str, fetch: Cal
     spark = requests.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path(landing)
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        requests = requests.join(spark.read.parquet(landing).select(*key), key, "left_anti")
+        landed = spark.read.schema(requests.select(*key).schema).parquet(landing)  # a job that stopped may have left no file
+        requests = requests.join(landed, key, "left_anti")
     got = fetch(requests)
     got = got.select(*requests.columns, F.col("http_status").isNotNull().alias("answered"), F.col("http_status").cast("bigint"), "body")
     got.write.mode("append").parquet(landing)

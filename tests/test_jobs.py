@@ -57,6 +57,16 @@ def test_ingest_in_steps_goes_on_after_a_stop(spark, scratch):
     assert _sorted(ingest.stored_state(spark, scratch, None).select("flight_number", "dep_delayed")) == [("0", 6), ("1", 7), ("2", 8)]
 
 
+def test_ingest_in_steps_keeps_polls_that_land_during_a_stop(spark, scratch):
+    records = schedule_df(spark, [_record(p, 0, str(p), "landed") for p in (1, 2, 3, 4, 5, 6, 20, 30, 40)])
+    ingest.ingest_polls(spark, records.where("poll_id < 3"), scratch)  # the first of three steps over polls 1 to 6, then a stop
+    ingest.ingest_in_steps(spark, records, scratch, 3)
+    assert ingest.stored_state(spark, scratch, None).count() == 9
+    late = schedule_df(spark, [_record(0, 0, "0", "landed")])
+    ingest.ingest_in_steps(spark, records.unionByName(late), scratch, 3)
+    assert ingest.stored_state(spark, scratch, None).count() == 10
+
+
 def test_arrival_order_is_the_poll_not_its_time(spark):
     early, late = _record(5000, 0, "1", "landed"), _record(9000, 0, "1", "landed")
     records = schedule_df(spark, [early[:2] + late[2:4] + early[4:], late[:2] + early[2:4] + late[4:]])
@@ -162,6 +172,7 @@ def test_landed_responses_are_fetched_once(spark, scratch):
         return rows.select("*", F.when(F.col("poll_id") != 2, F.lit(200)).alias("http_status"), F.lit("made up").alias("body"))
 
     landing = f"{scratch}/landing"
+    os.mkdir(landing)  # as after a job that stopped before its first file
     fetch.land_responses(requests.where("poll_id < 3"), ["poll_id"], landing, fetch_some)
     got = fetch.land_responses(requests, ["poll_id"], landing, fetch_some)
     assert asked == [2, 1] and _sorted(got.select("poll_id", "answered")) == [(1, True), (2, False), (3, True)]

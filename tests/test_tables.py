@@ -10,11 +10,13 @@ from tests import oracle
 JOBS = {
     "airports_delay_report": (reports, R.AIRPORTS_DELAY_REPORT),
     "mean_delay_report": (reports, R.MEAN_DELAY_REPORT),
+    "airport_delay_changes": (reports, R.AIRPORT_DELAY_CHANGES),
     "airport_delay_totals": (reports, R.AIRPORT_DELAY_TOTALS),
     "active_view": (reports, R.ACTIVE_VIEW),
     "delay_or_zero": (reports, R.DELAY_OR_ZERO),
     "ingest_flight_state": (ingest, R.INGEST_FLIGHT_STATE),
     "merge_polls_into_state": (ingest, R.MERGE_POLLS_INTO_STATE),
+    "expire_state_versions": (ingest, R.EXPIRE_STATE_VERSIONS),
     "state_snapshot_diff": (ingest, R.STATE_SNAPSHOT_DIFF),
     "upsert_poll_metrics": (ingest, R.UPSERT_POLL_METRICS),
     "match_state": (ingest, R.MATCH_STATE),
@@ -37,6 +39,7 @@ JOBS = {
     "airport_delay_history": (history, R.AIRPORT_DELAY_HISTORY),
     "weather_delay_report": (history, R.WEATHER_DELAY_REPORT),
     "stored_state_reports": (stored, R.STORED_STATE_REPORTS),
+    "read_state_from_stores": (stored, R.READ_STATE_FROM_STORES),
     "airline_punctuality": (punctuality, R.AIRLINE_PUNCTUALITY),
 }
 
