@@ -16,7 +16,6 @@ JOBS = {
     "delay_or_zero": (reports, R.DELAY_OR_ZERO),
     "ingest_flight_state": (ingest, R.INGEST_FLIGHT_STATE),
     "merge_polls_into_state": (ingest, R.MERGE_POLLS_INTO_STATE),
-    "expire_state_versions": (ingest, R.EXPIRE_STATE_VERSIONS),
     "state_snapshot_diff": (ingest, R.STATE_SNAPSHOT_DIFF),
     "upsert_poll_metrics": (ingest, R.UPSERT_POLL_METRICS),
     "match_state": (ingest, R.MATCH_STATE),
@@ -51,3 +50,8 @@ def test_job_matches_reference_sql(spark, tables_root, scale, name):
     module, sql = JOBS[name]
     df = getattr(module, name)(spark, d)
     oracle.assert_same_rows(df, oracle.duck(d), sql, ordered=name in ("airports_delay_report", "airline_punctuality"))
+
+
+def test_old_state_versions_expire(spark, tables_root):
+    d = f"{tables_root}/odd"
+    oracle.assert_same_rows(ingest.expire_state_versions(spark, d), oracle.duck(d), R.EXPIRE_STATE_VERSIONS)
