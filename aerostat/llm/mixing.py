@@ -70,7 +70,7 @@ def fold(size: np.ndarray, share: np.ndarray, rng: np.random.Generator) -> np.nd
 
 def _fold_group(last: bool, seed: int):
     def run(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc", "size"], kind="stable")
+        rows = rows.sort_values(["no_doc", "doc", "size"], kind="stable")
         rng = np.random.default_rng([seed, *(int(k) for k in key)])
         share = rows["share"].to_numpy(dtype=float)
         open_ = (share > 0) & (share < 1)
@@ -116,7 +116,9 @@ def copies(
         .withColumn("share", F.greatest(expected - F.col("whole"), F.lit(0.0)))
         .withColumn("share", F.when(F.col("share") < _NEAR, 0.0).otherwise(F.col("share")))
         .withColumn("part", F.pmod(F.xxhash64("doc"), F.ceil(F.col("n_docs") / GROUP_ROWS)))
-        .select("doc", "source", "size", "source_no", "source_size", "target", "whole", "share", "part")
+        # No null among the ids: pandas would round large numbers beside one.
+        .withColumns({"no_doc": F.col("doc").isNull(), "doc": F.coalesce("doc", F.lit(0))})
+        .select("doc", "no_doc", "source", "size", "source_no", "source_size", "target", "whole", "share", "part")
     )
     groups = -(-(targets.agg(F.max("n_docs")).first()[0] or 0) // GROUP_ROWS)
     done = []
@@ -132,4 +134,5 @@ def copies(
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.select("doc", "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("long").alias("copies"))
+    doc = F.when(~F.col("no_doc"), F.col("doc")).alias("doc")
+    return out.select(doc, "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("long").alias("copies"))

@@ -149,13 +149,16 @@ def disguised(text: str) -> dict[str, list[Span]]:
 
 
 def find_spans(text: str | None) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
-    """Plain spans by kind, and all spans: those and the disguised ones that overlap none of their kind."""
+    """Plain spans by kind, and all spans: those and the disguised ones that reach beyond each plain one of their kind."""
     text = text or ""
     plain = detect(text)
     every = {kind: list(spans) for kind, spans in plain.items()}
     for kind, spans in disguised(text).items():
-        taken = sorted(plain[kind])
-        every[kind] += [s for s in spans if not any(a < s[1] and s[0] < b for a, b in taken)]
+        starts = [start for start, _ in plain[kind]]  # plain spans are in order and apart
+        for start, end in spans:
+            k = bisect_right(starts, start) - 1
+            if k < 0 or plain[kind][k][1] < end:
+                every[kind].append((start, end))
         every[kind].sort()
     return plain, every
 
@@ -180,6 +183,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pd.DataFrame(out | {"spans": [listed(every) for _, every in found]})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInPandas(run, schema).withColumnRenamed("id", id_col)
+    schema = "id string, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
+    # As text, since pandas rounds large numbers that stand beside a null.
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return rows.mapInPandas(run, schema).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)

@@ -38,3 +38,9 @@ def test_sources_meet_their_targets(spark):
 
 def test_empty_table(spark):
     assert copies(table(spark, ["a"]).limit(0), size="n").count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_null(spark):
+    ids = [2**60 + 1, 2**60 + 2, None]
+    docs = spark.createDataFrame([(k, "a", 5) for k in ids], "doc_id long, source string, size long")
+    assert sorted((r.doc for r in copies(docs).collect()), key=str) == sorted(ids, key=str)

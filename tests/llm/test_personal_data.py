@@ -70,3 +70,14 @@ def test_every_row_has_a_result(spark):
     docs = with_odd_rows(spark, table(spark, ["a@b.com", "none"]))
     assert personal_data(docs).count() == docs.count()
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_a_longer_disguised_span_stands_beside_the_plain_one():
+    plain_spans, every = find_spans("é jo@mail.example [dot] com")
+    assert plain_spans["email"] == [(2, 17)] and every["email"] == [(2, 17), (2, 27)]
+
+
+def test_large_ids_stay_exact_beside_a_null(spark):
+    ids = [2**60 + 1, 2**60 + 2, None]
+    docs = spark.createDataFrame([(k, "a@b.com") for k in ids], "doc_id long, text string").coalesce(1)
+    assert [r.doc_id for r in personal_data(docs).collect()] == ids
