@@ -3,7 +3,8 @@
 A stage takes (spark, docs, tables_dir) and returns a DataFrame; every stage
 but the last returns the columns of ``documents``. ``run`` writes each result
 to the shared folder before the next stage reads it, so a lost executor never
-costs more than one stage.
+costs more than one stage. What a stage drops or takes grows with the documents,
+so it is never broadcast: joins with it are merge joins at every size.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of every group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs, shingle=5, percent=80)
-    return docs.join(saved(groups.filter(~F.col("kept")).select("doc_id"), "near-dropped"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(saved(groups.filter(~F.col("kept")).select("doc_id"), "near-dropped").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, re-parameterised ones included."""
     leaks = templates.contaminated(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     d, t = docs.alias("d"), taken.alias("t")
     same = F.col("d.doc_id").eqNullSafe(F.col("t.its_id")) & F.col("d.source").eqNullSafe(F.col("t.its_source"))
     copy = F.explode(F.sequence(F.lit(1), F.col("t.copies").cast("int"))).alias(free_name(docs, "copy"))
-    return d.join(t, same).select(*(F.col(f"d.`{c}`") for c in docs.columns), copy)
+    return d.join(t.hint("merge"), same).select(*(F.col(f"d.`{c}`") for c in docs.columns), copy)
 
 
 STAGES = [
