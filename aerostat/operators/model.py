@@ -106,14 +106,14 @@ def check_training_rows(rows: DataFrame) -> int:
     return int(r["n"])
 
 
-def train_delay_model(rows: DataFrame, seed: int = DEFAULT_SEED, unknown_rules: str = "error") -> PipelineModel:
+def train_delay_model(rows: DataFrame, seed: int = DEFAULT_SEED, unknown_rules: str = "error", **params) -> PipelineModel:
     """Fit indexers, encoder, assembler and forest on all training rows.
     ``unknown_rules="skip"`` leaves out rows whose flight rules are outside
-    the vocabulary; by default they fail the job."""
+    the vocabulary; by default they fail the job. ``params`` are the forest's."""
     if unknown_rules == "skip":
         rows = rows.where(F.col("flight_rules").isin(FLIGHT_RULES))
     check_training_rows(rows)
-    return Pipeline(stages=[*feature_stages(), delay_regressor(seed)]).fit(rows)
+    return Pipeline(stages=[*feature_stages(), delay_regressor(seed, **params)]).fit(rows)
 
 
 def save_model(model: PipelineModel, path: str) -> str:

@@ -575,3 +575,53 @@ FROM versions"""
 READ_STATE_FROM_STORES = f"""WITH {FLIGHT_STATE}
 SELECT store, flight_icao, airline_icao, dep_icao, arr_icao, duration, dep_delayed
 FROM landed, (VALUES ('json'), ('csv')) AS stores(store)"""
+
+ANNOUNCED_DELAY_ERROR = f"""WITH {FLIGHT_HISTORY},
+pairs AS (
+  SELECT CAST(floor((epoch_us(r.dep_time_utc) - epoch_us(r.fetched_at)) / 3600000000) AS BIGINT) AS hours_before,
+    r.dep_delayed - l.dep_delayed AS error, {{'a': r.flight_icao, 'b': r.flight_number, 'c': r.flight_date}} AS flight
+  FROM records r JOIN landed l ON l.flight_date = r.flight_date AND l.flight_icao IS NOT DISTINCT FROM r.flight_icao
+    AND l.flight_number IS NOT DISTINCT FROM r.flight_number
+  WHERE r.status = 'scheduled' AND r.dep_delayed IS NOT NULL AND l.dep_delayed IS NOT NULL
+)
+SELECT hours_before, count(*) AS announcements, count(DISTINCT flight) AS flights, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error
+FROM pairs GROUP BY hours_before"""
+
+WEATHER_AT_DEPARTURE = f"""WITH {FLIGHT_HISTORY},
+reports AS (
+  SELECT DISTINCT m.station, m.fetched_at, m.report_id, w.flight_rules, w.wind_speed
+  FROM metar_reports m JOIN weather w ON w.poll_id = m.poll_id AND w.station = m.station
+  WHERE w.flight_rules IS NOT NULL AND w.wind_speed IS NOT NULL
+),
+flights AS (
+  SELECT flight_icao, flight_number, flight_date, dep_icao,
+    dep_time_utc + to_minutes(coalesce(dep_delayed, 0)) AS departed_at FROM landed
+),
+told AS (
+  SELECT f.*, r.flight_rules, r.wind_speed, r.fetched_at FROM flights f LEFT JOIN reports r ON r.station = f.dep_icao AND r.fetched_at <= f.departed_at
+  QUALIFY row_number() OVER (PARTITION BY f.flight_icao, f.flight_number, f.flight_date ORDER BY r.fetched_at DESC NULLS LAST, r.report_id DESC) = 1
+)
+SELECT flight_icao, flight_number, flight_date, dep_icao, departed_at, flight_rules, wind_speed,
+  CAST(floor((epoch_us(departed_at) - epoch_us(fetched_at)) / 60000000) AS BIGINT) AS age_minutes
+FROM told"""
+
+
+def _plain_name(name: str) -> str:
+    return f"trim(regexp_replace(lower(strip_accents({name})), '\\s+', ' ', 'g'))"
+
+
+CODESHARE_PARTNERS = f"""WITH flights AS (
+  SELECT DISTINCT ON (poll_id, pos) *,
+    CASE WHEN flight_date IS NULL OR flight.icao IS NULL THEN {{'p': poll_id, 'n': pos}} END AS own
+  FROM live_flights
+),
+latest AS (
+  SELECT airline.icao AS airline_icao, flight.codeshared.airline_name AS name FROM flights
+  QUALIFY row_number() OVER (PARTITION BY flight_date, flight.icao, own ORDER BY poll_id DESC, pos DESC) = 1
+),
+shared AS (SELECT airline_icao, {_plain_name("name")} AS partner, count(*) AS flights FROM latest WHERE name IS NOT NULL GROUP BY ALL),
+catalog AS (
+  SELECT {_plain_name("airline_name")} AS partner, icao_code FROM airline_catalog WHERE airline_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY partner ORDER BY pos) = 1
+)
+SELECT s.airline_icao, s.partner, c.icao_code AS partner_icao, s.flights FROM shared s LEFT JOIN catalog c ON c.partner = s.partner"""

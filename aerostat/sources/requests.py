@@ -16,16 +16,17 @@ REQUEST_FIELDS = {
 _SPARK_TYPE = {"STRING": "string", "BIGINT": "bigint"}
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields plus ``valid`` and ``reason`` for every distinct request.
 
     A request is valid when its body is a JSON object whose five fields are
     present, non-null and of their JSON type (strings, or integers without a
     fraction). Otherwise the first reason that applies: 'not_json',
     'missing' (absent or null), 'type'. Extra fields are ignored and strings
-    are kept exactly. Invalid requests carry null fields.
+    are kept exactly. Invalid requests carry null fields. Columns to ``keep``
+    follow the request id.
     """
-    reqs = requests.select("request_id", "body").distinct()
+    reqs = requests.select("request_id", *keep, "body").distinct()
     doc = F.try_parse_json(F.col("body"))
     is_object = F.try_variant_get(doc, "$", "map<string, variant>").isNotNull()
     kinds = {f: F.schema_of_variant(F.try_variant_get(doc, f"$.{f}", "variant")) for f in REQUEST_FIELDS}
@@ -43,4 +44,4 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.when(reason.isNull(), F.try_variant_get(doc, f"$.{f}", _SPARK_TYPE[t])).alias(f)
         for f, t in REQUEST_FIELDS.items()
     ]
-    return reqs.select("request_id", *typed, reason.isNull().alias("valid"), reason.alias("reason"))
+    return reqs.select("request_id", *keep, *typed, reason.isNull().alias("valid"), reason.alias("reason"))

@@ -155,6 +155,15 @@ def test_backtest_learns_from_earlier_days_only(spark, tables_root):
     assert rows.where(F.abs(F.col("baseline") - early) > 1e-9).count() == 0
 
 
+def test_tuning_publishes_the_setting_with_the_least_error(spark, tables_root, scratch):
+    rows = history.tune_delay_model(spark, f"{tables_root}/sf0.01", trees=(4, 2), depths=(1, 3), models_root=scratch).collect()
+    assert [(r.trees, r.depth) for r in rows] == [(2, 1), (2, 3), (4, 1), (4, 3)] and len({r.test_rows for r in rows}) == 1
+    best = min(rows, key=lambda r: (r.mean_abs_error, r.trees, r.depth))
+    assert [r for r in rows if r.chosen] == [best] and best.test_rows > 0
+    forest = training.current_model(spark, scratch).stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (best.trees, best.depth)
+
+
 def test_documents_keep_every_field(spark):
     records = schedule_df(spark, [_record(1, 0, "1", "active", gate="A1", extra={"x": [1, " a "], "y": 1.50}, text="{ not an object }"),
                                   _record(2, 0, "1", "active", dep=ABSENT, gate=None)])

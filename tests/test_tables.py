@@ -36,9 +36,12 @@ JOBS = {
     "assemble_features": (training, R.ASSEMBLE_FEATURES),
     "flight_state_history": (history, R.FLIGHT_STATE_HISTORY),
     "airport_delay_history": (history, R.AIRPORT_DELAY_HISTORY),
+    "announced_delay_error": (history, R.ANNOUNCED_DELAY_ERROR),
+    "weather_at_departure": (history, R.WEATHER_AT_DEPARTURE),
     "weather_delay_report": (history, R.WEATHER_DELAY_REPORT),
     "stored_state_reports": (stored, R.STORED_STATE_REPORTS),
     "read_state_from_stores": (stored, R.READ_STATE_FROM_STORES),
+    "codeshare_partners": (punctuality, R.CODESHARE_PARTNERS),
     "airline_punctuality": (punctuality, R.AIRLINE_PUNCTUALITY),
 }
 
