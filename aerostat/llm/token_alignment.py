@@ -31,7 +31,7 @@ from aerostat.llm.tables import saved
 #: How the byte-level tokenizer splits a text before it merges bytes.
 _PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that share one table of pairs.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 
 
 class _Tokenizers:
@@ -174,7 +174,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
     if ids are repeated or null. The byte-level tokenizer's ids must follow
     the order of its merges.
 
-    Texts are read and encoded once, in blocks of a few megabytes. A block's
+    Texts are read and encoded once, in blocks of two megabytes. A block's
     links are kept as numbers of the pairs that occur in it. Later each block
     gets the counts of these pairs alone, so no task ever holds all pairs.
     """
