@@ -1,12 +1,12 @@
-"""Removal of long strings that occur more than once, by a difference cover of the suffixes.
-
-Sorting every suffix of a corpus only to find equal prefixes of LENGTH bytes
-moves many times its size. As in a difference-cover suffix array, only a cover
-of sampled positions is named first: any two equal strings of LENGTH bytes
-hold a sample at the same place. The samples are chosen by content, so that
-copies are sampled alike at any distance. Names are then refined where they
-are shared: from a sample's surroundings (its core), over the run of suffixes
-that it stands for, to the single suffixes between samples.
+"""Removal of long strings that occur more than once.
+
+Sorting every suffix of a corpus only to find equal strings of LENGTH bytes
+moves many times its size. Instead, positions are sampled by their content:
+any two equal strings of LENGTH bytes hold a sample at the same place, at
+whatever distance they stand. Samples are joined by a hash of their
+surroundings (the core). Where a core is shared, the strings around it are
+compared by hash, first the whole run that a sample stands for, then blocks of
+it, at last single strings.
 """
 
 from __future__ import annotations
