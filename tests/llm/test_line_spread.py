@@ -1,3 +1,7 @@
+import math
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from aerostat.llm.line_spread import remove_boilerplate
@@ -23,6 +27,37 @@ def test_short_lines_need_more_sites(spark):
     assert all(out[k] == (["}", "Les."] if k < 20 else ["}"]) for k in range(1, 165))
 
 
+def _counted_one_by_one(rows, min_sites, min_words):
+    """Every text without its boilerplate, from the set of sites of every line."""
+    key = lambda line: " ".join(line.lower().split())
+    sites, first = defaultdict(set), {}
+    for doc, text, source in rows:
+        for line in text.split("\n"):
+            sites[key(line)].add(source)
+            first[key(line)] = min(doc, first.get(key(line), doc))
+
+    def stays(doc, line):
+        words = len(line.split())
+        short = words < min_words
+        if not words or (short and not any(c.isalpha() for c in line)) or first[key(line)] == doc:
+            return True
+        return len(sites[key(line)]) < (math.ceil(min_sites * (min_words / words) ** 2) if short else min_sites)
+
+    return {doc: "\n".join(line for line in text.split("\n") if stays(doc, line)) for doc, text, _ in rows}
+
+
+def test_as_counted_one_by_one(spark):
+    rng = random.Random(4)
+    lines = [prose(k, 1 + k % 7) for k in range(120)] + ["", "} )", "- 1 - 2 3 4", "* * *"]
+    common = [1 / (1 + k) for k in range(len(lines))]
+    rng.shuffle(lines)
+    texts = ["\n".join(rng.choice([str.upper, str, "  {} ".format])(x) for x in rng.choices(lines, common, k=rng.randrange(1, 12))) for _ in range(400)]
+    docs = table(spark, texts, sources=[None, *(f"s{k}" for k in range(40))])
+    want = _counted_one_by_one([(r.doc_id, r.text, r.source) for r in docs.collect()], 12, 4)
+    got = {r.doc_id: r.text for r in remove_boilerplate(docs, min_sites=12).collect()}
+    assert got == want and want != dict(enumerate(texts))
+
+
 def test_one_busy_site_is_no_spread(spark):
     docs = table(spark, ["the very same line again"] * 50, sources=["one"])
     assert {r.n_removed for r in remove_boilerplate(docs).collect()} == {0}
