@@ -13,14 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from aerostat.llm.words import text_bytes
 
 WIDTH, FILTERS, CHUNK = 5, 16, 256
-#: Bounds of the training sample: labelled documents, and chunks spread evenly over each.
-TRAINING_DOCUMENTS, TRAINING_CHUNKS = 3000, 12
+#: Bounds of the training sample: labelled documents, and bytes of all their texts together.
+TRAINING_DOCUMENTS, TRAINING_BYTES = 3000, 1 << 26
 #: Score from which a document counts as good.
 THRESHOLD = 0.3
 
@@ -55,6 +56,19 @@ def responses(net: Network, data: np.ndarray) -> np.ndarray:
     return out.reshape(-1, CHUNK, FILTERS)
 
 
+def _peaks(net: Network, chunks: np.ndarray, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """(n, FILTERS) places of the strongest responses in each of n chunks, and the responses."""
+    where, strongest = np.zeros((len(chunks), FILTERS), np.int64), np.zeros((len(chunks), FILTERS), np.float32)
+    for at in range(0, len(chunks), block):
+        x = chunks[at : at + block]
+        wide = net.filters[0].take(x[:, :CHUNK], axis=0)
+        for k in range(1, WIDTH):
+            wide += net.filters[k].take(x[:, k : k + CHUNK], axis=0)
+        where[at : at + block] = wide.argmax(axis=1)
+        strongest[at : at + block] = wide.max(axis=1)
+    return where, strongest
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -91,11 +105,8 @@ def train(data: np.ndarray, document: np.ndarray, labels: np.ndarray, epochs: in
             rows = np.concatenate([np.arange(start[i], start[i + 1]) for i in picked])
             counts = start[picked + 1] - start[picked]
             x = data[rows]
-            wide = net.filters[0].take(x[:, :CHUNK], axis=0)
-            for k in range(1, WIDTH):
-                wide += net.filters[k].take(x[:, k : k + CHUNK], axis=0)
-            where = wide.argmax(axis=1)
-            pooled = np.maximum(np.take_along_axis(wide, where[:, None], axis=1)[:, 0] + net.bias, 0)
+            where, strongest = _peaks(net, x)
+            pooled = np.maximum(strongest + net.bias, 0)
             edge = np.concatenate([[0], np.cumsum(counts)[:-1]])
             p = _sigmoid(np.add.reduceat(pooled @ net.weights + net.offset, edge) / counts)
             error = np.repeat((p - labels[picked]) / counts, counts)[:, None] / len(picked)
@@ -113,36 +124,32 @@ def train(data: np.ndarray, document: np.ndarray, labels: np.ndarray, epochs: in
     return net
 
 
-def _spread_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Up to TRAINING_CHUNKS chunks of every text, spread evenly from its start to its end."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        out = []
-        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-            row, chunks = padded(data[a:b], np.array([0, b - a]))
-            picked = np.unique(np.linspace(0, chunks[0] - 1, min(TRAINING_CHUNKS, chunks[0])).astype(int))
-            out.append(b"".join(row[i * CHUNK : (i + 1) * CHUNK + WIDTH - 1].tobytes() for i in picked))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["label", "chunks"])
+def _all_chunks(text: bytes) -> np.ndarray:
+    """Every chunk of a text, each with the first bytes of the next."""
+    row, _ = padded(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))
+    return np.lib.stride_tricks.sliding_window_view(row[:-1], CHUNK + WIDTH - 1)[::CHUNK]
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Network:
-    """Train on at most TRAINING_DOCUMENTS labelled documents, those with the smallest hashed ids.
+    """Train on the whole texts of at most TRAINING_DOCUMENTS labelled documents, those with the smallest hashed ids.
 
+    Fewer are taken if their texts have more than TRAINING_BYTES together.
     Null labels are skipped; with several labels for an id the smallest counts.
     """
     known = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("doc")).agg(F.min(label_col).cast("int").alias("label"))
-    sample = known.orderBy(F.xxhash64("doc"), "doc").limit(TRAINING_DOCUMENTS)
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(sample), "doc").select("doc", "label", "text")
-    chunks = rows.select("label", "text").mapInArrow(_spread_chunks, "label int, chunks binary").toPandas()
-    chunks = chunks.sort_values(["label", "chunks"], kind="stable")  # the same order on every run
-    if not len(chunks):
+    place = F.struct(F.xxhash64("doc").alias("hash"), "doc")
+    sample = known.withColumn("place", place).orderBy("place").limit(TRAINING_DOCUMENTS)
+    texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    rows = texts.join(F.broadcast(sample), "doc")
+    so_far = F.sum(F.octet_length("text")).over(W.orderBy("place", "text"))  # over the sample alone
+    rows = rows.withColumn("bytes", so_far).filter(F.col("bytes") <= TRAINING_BYTES).select("label", "text").toPandas()
+    rows = rows.sort_values(["label", "text"], kind="stable")  # the same order on every run
+    if not len(rows):
         return train(np.zeros((1, CHUNK + WIDTH - 1), np.uint8), np.zeros(1, int), np.ones(1), epochs=1)
-    size = CHUNK + WIDTH - 1
-    data = np.frombuffer(b"".join(chunks["chunks"]), dtype=np.uint8).reshape(-1, size)
-    document = np.repeat(np.arange(len(chunks)), chunks["chunks"].str.len() // size)
-    return train(data, document, chunks["label"].to_numpy(dtype=np.float32))
+    chunks = [_all_chunks(bytes(text)) for text in rows["text"]]
+    document = np.repeat(np.arange(len(chunks)), [len(c) for c in chunks])
+    return train(np.concatenate(chunks), document, rows["label"].to_numpy(dtype=np.float32))
 
 
 def score(docs: DataFrame, net: Network, text_col: str = "text", score_col: str = "score") -> DataFrame:
