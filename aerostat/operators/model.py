@@ -10,9 +10,11 @@ wind speed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ AIRPORT_INDEX = {"dep_icao": "dep_icao_index", "arr_icao": "arr_icao_index"}
 AIRPORT_VECTOR = {"dep_icao": "dep_icao_vec", "arr_icao": "arr_icao_vec"}
 FEATURES = "features"
 DEFAULT_SEED = 20240101
+#: Feature values that a task may hold while a forest is fitted, at four bytes each.
+TASK_VALUES = 16_000_000
 
 
 class TrainingInputError(ValueError):
@@ -106,14 +110,28 @@ def check_training_rows(rows: DataFrame) -> int:
     return int(r["n"])
 
 
+def fit_forest(encoded: DataFrame, n: int, encoder: PipelineModel, seed: int = DEFAULT_SEED, **params) -> RandomForestRegressionModel:
+    """Fit the forest on ``n`` rows that ``encoder`` has encoded.
+
+    The forest unfolds each row to one value per airport, so a small file of
+    rows can fill a task's memory. Rows are spread over enough parts for that.
+    """
+    width = sum(len(labels) for labels in fitted_airport_indexer(encoder).labelsArray)
+    parts = math.ceil(n * width / TASK_VALUES)
+    if parts > 1:
+        encoded = encoded.repartition(max(parts, encoded.sparkSession.sparkContext.defaultParallelism))
+    return delay_regressor(seed, **params).fit(encoded)
+
+
 def train_delay_model(rows: DataFrame, seed: int = DEFAULT_SEED, unknown_rules: str = "error", **params) -> PipelineModel:
     """Fit indexers, encoder, assembler and forest on all training rows.
     ``unknown_rules="skip"`` leaves out rows whose flight rules are outside
     the vocabulary; by default they fail the job. ``params`` are the forest's."""
     if unknown_rules == "skip":
         rows = rows.where(F.col("flight_rules").isin(FLIGHT_RULES))
-    check_training_rows(rows)
-    return Pipeline(stages=[*feature_stages(), delay_regressor(seed, **params)]).fit(rows)
+    n = check_training_rows(rows)
+    encoder = Pipeline(stages=feature_stages()).fit(rows)
+    return PipelineModel([*encoder.stages, fit_forest(encoder.transform(rows), n, encoder, seed, **params)])
 
 
 def save_model(model: PipelineModel, path: str) -> str:

@@ -110,7 +110,7 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, trees: tuple[int, ...
     """
     rows, tested = labelled_days(spark, tables_dir)
     known = rows.where(~tested).select("label", *PREDICTORS)
-    m.check_training_rows(known)
+    n_known = m.check_training_rows(known)
     encoder = Pipeline(stages=m.feature_stages()).fit(known)
     train = snapshot(spark, encoder.transform(known).select("label", m.FEATURES), "tuning_rows")
     unseen = rows.where(tested).where(m.seen_by_model(m.model_vocabulary(encoder)))
@@ -118,7 +118,7 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, trees: tuple[int, ...
     measured = []
     for n in sorted(trees):
         for depth in sorted(depths):
-            fitted = m.delay_regressor(seed, numTrees=n, maxDepth=depth).fit(train)
+            fitted = m.fit_forest(train, n_known, encoder, seed, numTrees=n, maxDepth=depth)
             error = F.avg(F.abs(F.col("prediction") - F.col("label")))
             measured.append((n, depth, *fitted.transform(test).agg(F.count(F.lit(1)), error).first()))
     if not measured[0][2]:

@@ -87,3 +87,22 @@ def test_row_index_is_consecutive(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k"))
     out = m.with_row_index(df.repartition(5), [F.col("k")]).collect()
     assert sorted((r.k, r.row_id) for r in out) == [(k, k) for k in range(1000)]
+
+
+def test_a_forest_is_fitted_on_parts_that_fit_in_a_task(spark, monkeypatch):
+    fitted_on = []
+    regressor = m.delay_regressor
+
+    class Watched:
+        def __init__(self, *args, **params):
+            self.forest = regressor(*args, **params)
+
+        def fit(self, rows):
+            fitted_on.append([part for part, in rows.select(F.spark_partition_id()).collect()])
+            return self.forest.fit(rows)
+
+    monkeypatch.setattr(m, "delay_regressor", Watched)
+    monkeypatch.setattr(m, "TASK_VALUES", 100)  # 20 rows of five airports
+    m.train_delay_model(_rows(spark).coalesce(1), numTrees=2)
+    parts = fitted_on[0]
+    assert len(parts) == 200 and max(map(parts.count, parts)) <= 25
