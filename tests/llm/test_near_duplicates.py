@@ -1,5 +1,6 @@
 import random
 
+from aerostat.llm import near_duplicates as near
 from aerostat.llm.near_duplicates import near_duplicates
 from tests.llm.texts import WORD, prose, table, with_odd_rows
 
@@ -37,3 +38,13 @@ def test_equals_comparison_of_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(table(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_far_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    compared, likely = [], near._likely
+    monkeypatch.setattr(near, "_likely", lambda pairs, *rest: compared.append(pairs.count()) or likely(pairs, *rest))
+    text = prose(1, 150).split()
+    far = [" ".join(f"own{k}x{i}" if i % 25 == k % 25 else w for i, w in enumerate(text)) for k in range(120)]
+    found = near_duplicates(table(spark, far), shingle=4, percent=80).collect()
+    assert all(r.kept for r in found)
+    assert sum(compared[1:]) < len(far)
