@@ -17,7 +17,12 @@ _SPARK_TYPE = {"STRING": "string", "BIGINT": "bigint"}
 
 
 def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed fields plus ``valid`` and ``reason`` for every distinct request.
+    """Typed fields plus ``valid`` and ``reason`` for every distinct request (see :func:`check_requests`)."""
+    return check_requests(requests.select("request_id", *keep, "body").distinct(), keep)
+
+
+def check_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed fields plus ``valid`` and ``reason`` for every request.
 
     A request is valid when its body is a JSON object whose five fields are
     present, non-null and of their JSON type (strings, or integers without a
@@ -26,7 +31,6 @@ def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     are kept exactly. Invalid requests carry null fields. Columns to ``keep``
     follow the request id.
     """
-    reqs = requests.select("request_id", *keep, "body").distinct()
     doc = F.try_parse_json(F.col("body"))
     is_object = F.try_variant_get(doc, "$", "map<string, variant>").isNotNull()
     kinds = {f: F.schema_of_variant(F.try_variant_get(doc, f"$.{f}", "variant")) for f in REQUEST_FIELDS}
@@ -44,4 +48,4 @@ def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         F.when(reason.isNull(), F.try_variant_get(doc, f"$.{f}", _SPARK_TYPE[t])).alias(f)
         for f, t in REQUEST_FIELDS.items()
     ]
-    return reqs.select("request_id", *keep, *typed, reason.isNull().alias("valid"), reason.alias("reason"))
+    return requests.select("request_id", *keep, *typed, reason.isNull().alias("valid"), reason.alias("reason"))
