@@ -57,3 +57,32 @@ def test_language_model_learns_from_every_text(spark, monkeypatch):
     _, _, rank, by_rank, _ = learners[0][0]
     seen = {i for r in docs.collect() for w in WORD.findall(r.text) for i in attention._tokenizer(f"{TOKENIZERS}/word_bpe_49k.json").encode(w, add_special_tokens=False).ids}
     assert not {int(by_rank[rank[i]]) for i in seen} & {attention.OUTPUTS + attention.TOPICS}
+
+
+def test_texts_are_cut_into_subwords_once(spark, monkeypatch):
+    cuts, original = [], attention._cut
+    monkeypatch.setattr(attention, "_cut", lambda path: cuts.append(path) or original(path))
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
+    attention.score_texts(table(spark, [prose(k, 20) for k in range(6)]), F.lit(False), path)
+    assert cuts == [path]
+
+
+def test_words_encoded_in_lines_equal_single_ones():
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
+    said = ["Red", "cat's", " ", "́x", "é", "42nd", "<|endoftext|>", "\U0001f469‍\U0001f467", "ΣΑΣ", *prose(1, 300).split()]
+    ids, size = attention.Subwords(path)._encoded(said)
+    single = [attention._tokenizer(path).encode(w, add_special_tokens=False).ids or [0] for w in said]
+    assert [list(x) for x in np.split(ids, np.cumsum(size)[:-1])] == single
+
+
+def test_slopes_equal_differences_of_the_loss():
+    rng = np.random.default_rng(5)
+    shapes = [(attention.INPUTS + 2, attention.WIDTH), (2 * attention.HALF, attention.WIDTH), *[(attention.WIDTH,) * 2] * 3, (attention.WIDTH, 9), (9,)]
+    model = attention.Attention(*(rng.normal(0, 0.3, s).astype(np.float32) for s in shapes))
+    seen, wanted = rng.integers(50, size=(6, 2 * attention.HALF)), rng.integers(9, size=(6, attention.HALF))
+    learner = attention.Learner(model)
+    slopes = attention.unpacked(learner._slopes(seen, wanted.ravel(), np.ones(wanted.size, dtype=np.float32)), model)
+    for k, slope in enumerate(slopes):
+        step = 0.01 * slope / np.linalg.norm(slope)
+        above, below = (-attention.log_probabilities(model._replace(**{model._fields[k]: model[k] + s}), seen, wanted).mean() for s in (step, -step))
+        assert abs((above - below) / 0.02 - np.linalg.norm(slope)) < 0.02 * np.linalg.norm(slope) + 1e-4
